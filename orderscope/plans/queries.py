@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.operators import quality, revenue
+from orderscope.operators import delivery, quality, revenue
 from orderscope.sources.tables import read_tables
 
 
@@ -88,3 +88,33 @@ def sku_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_gmv(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.year_over_year_gmv(read_tables(spark, folder))
+
+
+# Delivery and reviews
+
+def delivery_sla_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_sla(read_tables(spark, folder))
+
+
+def category_low_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.category_low_ratings(read_tables(spark, folder))
+
+
+def score_vs_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.score_vs_delivery(read_tables(spark, folder))
+
+
+def review_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.review_facts(read_tables(spark, folder))
+
+
+def delay_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delay_box_stats(delivery.review_facts(read_tables(spark, folder)))
+
+
+def score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.score_profile(delivery.review_facts(read_tables(spark, folder)))
+
+
+def late_and_costly(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_and_costly(delivery.review_facts(read_tables(spark, folder)))
