@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.operators import delivery, quality, revenue
+from orderscope.operators import cohorts, delivery, funnel, quality, revenue, rfm
 from orderscope.sources.tables import read_tables
 
 
@@ -118,3 +118,46 @@ def score_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_and_costly(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_and_costly(delivery.review_facts(read_tables(spark, folder)))
+
+
+# Funnel, cohorts and buyer value
+
+def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.status_funnel(read_tables(spark, folder).order_headers)
+
+
+def stage_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.stage_conversion(read_tables(spark, folder).order_headers)
+
+
+def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_activity(read_tables(spark, folder))
+
+
+def cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_counts(cohorts.cohort_activity(read_tables(spark, folder)))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_retention(cohort_counts(spark, folder))
+
+
+def cohort_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    counts = cohort_counts(spark, folder)
+    return cohorts.cohort_kpis(counts, cohorts.cohort_retention(counts))
+
+
+def buyer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.buyer_rfm(read_tables(spark, folder))
+
+
+def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_summary(rfm.buyer_rfm(read_tables(spark, folder)))
+
+
+def rfm_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_quantiles_approx(rfm.buyer_rfm(read_tables(spark, folder)))
+
+
+def repeat_buyer_split(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.repeat_buyer_split(rfm.buyer_rfm(read_tables(spark, folder)))
