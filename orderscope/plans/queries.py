@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.operators import cohorts, delivery, funnel, quality, revenue, rfm
+from orderscope.operators import cohorts, delivery, explore, funnel, keywords, quality, revenue, rfm
 from orderscope.sources.tables import read_tables
 
 
@@ -161,3 +161,44 @@ def rfm_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_buyer_split(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.repeat_buyer_split(rfm.buyer_rfm(read_tables(spark, folder)))
+
+
+# Filtered exploration and keyword answers
+
+# Filters of the dashboard's default views.
+SLICE_MONTHS = ("2017-01", "2018-08")
+SLICE_TREND_STATES = ("SP", "RJ", "MG")
+
+
+def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.filter_domains(read_tables(spark, folder))
+
+
+def slice_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.slice_sales(read_tables(spark, folder))
+
+
+def slice_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    sl = explore.slice_sales(read_tables(spark, folder), *SLICE_MONTHS, states=SLICE_TREND_STATES)
+    return explore.slice_monthly(sl)
+
+
+def slice_states(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.slice_states(explore.slice_sales(read_tables(spark, folder), *SLICE_MONTHS))
+
+
+def slice_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.slice_categories(explore.slice_sales(read_tables(spark, folder), *SLICE_MONTHS))
+
+
+def slice_payments(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return explore.slice_payments(explore.slice_sales(t, *SLICE_MONTHS), t.order_payments)
+
+
+def slice_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.slice_kpis(slice_monthly(spark, folder))
+
+
+def tag_review_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return keywords.tag_review_keywords(read_tables(spark, folder))
