@@ -68,7 +68,11 @@ def as_decimal(c: str | Column) -> Column:
 
 
 def exact_ratio(num: str | Column, den: str | Column, scale: int = 1) -> Column:
-    """``num / den * scale`` computed on decimals; NULL when ``den`` is 0 or NULL."""
+    """``num / den * scale`` computed on decimals; NULL when ``den`` is 0 or NULL.
+
+    Meant for counts and money (at most 4 decimals); a mean of ratios should
+    use ``avg`` on the decimal ratio instead.
+    """
     r = F.try_divide(as_decimal(num), as_decimal(den))
     if scale != 1:
         r = r * F.lit(scale).cast(f"decimal({len(str(scale))},0)")

@@ -94,13 +94,13 @@ def score_vs_delivery(t) -> DataFrame:
         F.sum("delivery_delay").alias("d_sum"), F.count("delivery_delay").alias("d_n"),
         F.sum("price").alias("p_sum"), F.count("price").alias("p_n"),
         F.sum("freight_value").alias("f_sum"), F.count("freight_value").alias("f_n"),
-        F.sum(ratio).alias("r_sum"), F.count(ratio).alias("r_n"))
+        F.avg(ratio).alias("r_mean"))
     return g.select(
         "review_score", "order_count",
         mean_of("d_sum", "d_n", 1).alias("avg_delivery_delay"),
         mean_of("p_sum", "p_n", 2).alias("avg_price"),
         mean_of("f_sum", "f_n", 2).alias("avg_freight"),
-        mean_of("r_sum", "r_n", 1).alias("freight_ratio_pct"),
+        round_half_up(F.col("r_mean"), 1).alias("freight_ratio_pct"),
     ).orderBy(F.asc_nulls_first("review_score"))
 
 

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.operators import cohorts, delivery, explore, funnel, keywords, quality, revenue, rfm
+from pyspark.sql import functions as F
+
+from orderscope.operators import (
+    cohorts, delivery, experiments, explore, funnel, keywords, quality, revenue, rfm,
+)
 from orderscope.sources.tables import read_tables
 
 
@@ -202,3 +206,82 @@ def slice_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_review_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return keywords.tag_review_keywords(read_tables(spark, folder))
+
+
+# Experiments
+
+def _experiment_table(t) -> DataFrame:
+    first = experiments.first_orders(t)
+    return experiments.experience_groups(experiments.first_order_features(t, first),
+                                         experiments.repeat_behavior(t, first))
+
+
+def first_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.first_orders(read_tables(spark, folder))
+
+
+def first_order_features(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return experiments.first_order_features(t, experiments.first_orders(t)).withColumn(
+        "avg_freight_ratio", F.col("avg_freight_ratio").cast("double"))
+
+
+def repeat_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return experiments.repeat_behavior(t, experiments.first_orders(t))
+
+
+def experience_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return _experiment_table(read_tables(spark, folder))
+
+
+def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.group_sizes(_experiment_table(read_tables(spark, folder)))
+
+
+def arm_balance_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.arm_balance_numeric(_experiment_table(read_tables(spark, folder)))
+
+
+def arm_balance_state(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.arm_balance_state(_experiment_table(read_tables(spark, folder)))
+
+
+def repeat_rate_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.repeat_rate_lift(_experiment_table(read_tables(spark, folder)))
+
+
+def two_proportion_test(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.two_proportion_test(_experiment_table(read_tables(spark, folder)))
+
+
+def effect_size_h(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.effect_size_h(_experiment_table(read_tables(spark, folder)))
+
+
+def repeater_value(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.repeater_value(_experiment_table(read_tables(spark, folder)))
+
+
+def assign_arms(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.assign_arms(experiments.first_orders(read_tables(spark, folder)))
+
+
+def windowed_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return experiments.windowed_outcomes(t, experiments.first_orders(t))
+
+
+def power_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    first = experiments.first_orders(t)
+    return experiments.power_by_segment(t, first, experiments.windowed_outcomes(t, first))
+
+
+def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.experiment_readout(read_tables(spark, folder))
+
+
+def rollout_decision(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return experiments.rollout_decision(t, _experiment_table(t))
