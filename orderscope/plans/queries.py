@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import (
-    cohorts, delivery, experiments, explore, funnel, keywords, quality, revenue, rfm,
+    cohorts, delivery, experiments, explore, funnel, keywords, quality, revenue, rfm, segments,
 )
 from orderscope.sources.tables import read_tables
 
@@ -285,3 +285,37 @@ def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
 def rollout_decision(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return experiments.rollout_decision(t, _experiment_table(t))
+
+
+# Buyer segmentation
+
+def standardized_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.standardize(rfm.buyer_rfm(read_tables(spark, folder)))
+
+
+def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.kmeans_elbow(standardized_rfm(spark, folder))
+
+
+def _segmented(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment(standardized_rfm(spark, folder))
+
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _segmented(spark, folder).select("customer_id", "recency", "frequency", "monetary", "segment")
+
+
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_profile(_segmented(spark, folder))
+
+
+def segment_names(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_names(_segmented(spark, folder))
+
+
+def segment_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_actions(segments.segment_names(_segmented(spark, folder)))
+
+
+def sample_per_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.sample_per_segment(_segmented(spark, folder))
