@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import (
-    cohorts, delivery, experiments, explore, funnel, keywords, quality, revenue, rfm, segments,
+    cohorts, delivery, experiments, explore, forecast, funnel, keywords, quality, revenue, rfm, segments,
 )
 from orderscope.sources.tables import read_tables
 
@@ -319,3 +319,67 @@ def segment_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_per_segment(spark: SparkSession, folder: str) -> DataFrame:
     return segments.sample_per_segment(_segmented(spark, folder))
+
+
+# Forecasting
+
+# Many-series forecasts run per buyer state. A state's months are thinner than
+# the marketplace's, so months with fewer than this many orders are dropped
+# as incomplete.
+FORECAST_KEYS = ("customer_state",)
+FORECAST_MIN_ORDERS = 20
+
+
+def _state_series(t) -> DataFrame:
+    return revenue.gmv_series(t, keys=FORECAST_KEYS, min_orders=FORECAST_MIN_ORDERS)
+
+
+def event_flags(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return forecast.event_flags(revenue.gmv_series(t), t.event_calendar)
+
+
+def future_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.future_periods(revenue.gmv_series(read_tables(spark, folder)))
+
+
+def fit_trend_models(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return forecast.fit_trend(_state_series(t), t.event_calendar, FORECAST_KEYS)
+
+
+def _state_forecast(t) -> DataFrame:
+    series = _state_series(t)
+    models = forecast.fit_trend(series, t.event_calendar, FORECAST_KEYS)
+    return forecast.forecast(models, forecast.future_periods(series, FORECAST_KEYS), t.event_calendar,
+                             FORECAST_KEYS)
+
+
+def gmv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _state_forecast(read_tables(spark, folder)).select(
+        *FORECAST_KEYS, "ds", "is_future", "yhat", "yhat_lower", "yhat_upper")
+
+
+def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.components(_state_forecast(read_tables(spark, folder)), FORECAST_KEYS)
+
+
+def forecast_direction(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_direction(_state_forecast(read_tables(spark, folder)), FORECAST_KEYS)
+
+
+def backtest_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.backtest_cutoffs(revenue.gmv_series(read_tables(spark, folder)))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return forecast.backtest(_state_series(t), t.event_calendar, FORECAST_KEYS)
+
+
+def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_errors(revenue.gmv_series(read_tables(spark, folder)))
+
+
+def event_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.event_lift(revenue.gmv_series(read_tables(spark, folder)))
