@@ -383,3 +383,13 @@ def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_lift(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.event_lift(revenue.gmv_series(read_tables(spark, folder)))
+
+
+# Cleaning steps of the load
+
+def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return read_tables(spark, folder).first_reviews
+
+
+def clean_category_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return read_tables(spark, folder).translation

@@ -55,3 +55,15 @@ def clean_category_keys(translation: DataFrame) -> DataFrame:
         strip_bom(F.col("product_category_name")).alias("product_category_name"),
         F.col("product_category_name_english"),
     )
+
+
+DEDUPE_REVIEWS_SQL = """
+SELECT * EXCLUDE (pos, k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY pos) AS k
+  FROM (SELECT *, row_number() OVER () AS pos FROM order_reviews)) WHERE k = 1
+"""
+
+CLEAN_CATEGORY_KEYS_SQL = """
+SELECT ltrim(product_category_name, chr(65279)) AS product_category_name, product_category_name_english
+FROM category_translation
+"""

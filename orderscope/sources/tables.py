@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -162,6 +163,15 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def cache(self, *names: str) -> None:
+        """Keep the named tables after their first scan (memory, spilling to disk)."""
+        for name in names:
+            self.__dict__[name] = self.raw(name).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def uncache(self, *names: str) -> None:
+        for name in names:
+            self.raw(name).unpersist()
+
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """Bundle of the tables stored in ``folder`` (one Parquet file or folder each)."""
