@@ -63,19 +63,24 @@ def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return np.array(centers, dtype=float)
 
 
-def _local_lloyd(sample: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> np.ndarray:
-    """Lloyd iterations on the driver's bounded sample, to warm-start the full passes."""
+def _local_lloyd(sample: np.ndarray, centers: np.ndarray, max_iter: int = 300, tol: float = 1e-4) -> np.ndarray:
+    """Lloyd iterations on the driver's bounded sample, to warm-start the full passes.
+
+    Stops by the same rule as the full passes: summed squared centre movement
+    at most ``tol`` times the mean variance of the sample.
+    """
     c = centers.copy()
+    k, dims = c.shape
+    threshold = tol * float(sample.var(axis=0).mean())
     for _ in range(max_iter):
         j = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        new = c.copy()
-        for cl in range(len(c)):
-            members = sample[j == cl]
-            if len(members):
-                new[cl] = members.mean(axis=0)
-        if np.allclose(new, c, rtol=0, atol=1e-12):
-            break
+        n = np.bincount(j, minlength=k)
+        sums = np.stack([np.bincount(j, weights=sample[:, d], minlength=k) for d in range(dims)], axis=1)
+        new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], c)
+        shift = float(((new - c) ** 2).sum())
         c = new
+        if shift <= threshold:
+            break
     return c
 
 
@@ -121,18 +126,23 @@ def _partial_sums(centers_by_run: list[np.ndarray], zcols: tuple[str, ...]):
 
 
 def lloyd(points: DataFrame, inits: list[np.ndarray], zcols: tuple[str, ...] = Z_COLUMNS,
-          max_iter: int = 100, tol: float = 1e-6) -> list[tuple[np.ndarray, float]]:
+          max_iter: int = 300, tol: float = 1e-4) -> list[tuple[np.ndarray, float]]:
     """Run several k-means (Lloyd) problems over the same points at once.
 
     Each iteration is one pass: every task assigns its points in every active
     run with NumPy (Arrow batches) and emits per-cluster sums, which Spark
     combines by (run, cluster). Only the centres come back to the driver.
+    A run stops when the summed squared movement of its centres is at most
+    ``tol`` times the mean variance of the features (the usual k-means rule),
+    or after ``max_iter`` passes.
     Returns the final centres and within-cluster sum of squares of each run.
     """
     centers = [c.copy() for c in inits]
     inertia = [float("inf")] * len(inits)
     active = list(range(len(inits)))
     pts = points.select(*[F.col(c).cast("double").alias(c) for c in zcols])
+    variances = pts.agg(*[F.var_pop(c).alias(c) for c in zcols]).first()
+    threshold = tol * float(np.mean([variances[c] or 0.0 for c in zcols])) if variances else 0.0
     for _ in range(max_iter):
         if not active:
             break
@@ -147,13 +157,13 @@ def lloyd(points: DataFrame, inits: list[np.ndarray], zcols: tuple[str, ...] = Z
             slot, j = row["slot"], row["cluster"]
             sse[slot] += row["sse"]
             mean = np.array([row[c] / row["n"] for c in zcols])
-            moved[slot] = max(moved[slot], float(np.abs(mean - new[slot][j]).max()))
+            moved[slot] += float(((mean - new[slot][j]) ** 2).sum())
             new[slot][j] = mean
         still = []
         for slot, r in enumerate(active):
             inertia[r] = sse[slot]
             centers[r] = new[slot]
-            if moved[slot] > tol:
+            if moved[slot] > threshold:
                 still.append(r)
         active = still
     return [(centers[r], inertia[r]) for r in range(len(inits))]
@@ -173,7 +183,7 @@ def _starts(points: DataFrame, ks: list[int], n_init: int, seed: int, id_col: st
     return starts
 
 
-def kmeans_elbow(features: DataFrame, ks=range(2, 11), n_init: int = 10, seed: int = 42, max_iter: int = 100,
+def kmeans_elbow(features: DataFrame, ks=range(2, 11), n_init: int = 10, seed: int = 42, max_iter: int = 300,
                  zcols: tuple[str, ...] = Z_COLUMNS, id_col: str = "customer_id",
                  sample_size: int = 20_000) -> DataFrame:
     """Within-cluster sum of squares for each k, best of ``n_init`` seeded starts.
@@ -203,10 +213,20 @@ def _nearest(centers: list[list[float]], zcols: tuple[str, ...]) -> Column:
     return out.cast("int")
 
 
-def _centers_of(df: DataFrame, label: Column, zcols: tuple[str, ...], old: list[list[float]]) -> list[list[float]]:
-    got = {r["_s"]: [r[c] for c in zcols]
-           for r in df.groupBy(label.alias("_s")).agg(*[F.avg(c).alias(c) for c in zcols]).collect()}
-    return [got.get(j, old[j]) for j in range(len(old))]
+def _centers_of(df: DataFrame, label: Column, previous: Column | None, zcols: tuple[str, ...],
+                old: list[list[float]]) -> tuple[list[list[float]], int | None]:
+    """Mean point of each label, and how many points changed label since ``previous``, in one pass.
+
+    When no point changed, the current centres are already the means of their
+    own points: a fixed point of Lloyd's iteration.
+    """
+    aggs = [F.avg(c).alias(c) for c in zcols]
+    if previous is not None:
+        aggs.append(F.count_if(label != previous).alias("_changed"))
+    rows = df.groupBy(label.alias("_s")).agg(*aggs).collect()
+    got = {r["_s"]: [r[c] for c in zcols] for r in rows}
+    changed = sum(r["_changed"] for r in rows) if previous is not None else None
+    return [got.get(j, old[j]) for j in range(len(old))], changed
 
 
 def segment(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 100,
@@ -226,14 +246,14 @@ def segment(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, m
         results = lloyd(base, [c for _, c in starts], zcols, max_iter)
         best_centers = min(results, key=lambda cs: cs[1])[0]
         centers = [list(map(float, c)) for c in best_centers]
-        label = _nearest(centers, zcols)
+        previous = None
         for _ in range(refine_steps):
-            new_centers = _centers_of(base, label, zcols, centers)
-            new_label = _nearest(new_centers, zcols)
-            changed = base.filter(label != new_label).limit(1).count()
-            centers, label = new_centers, new_label
+            label = _nearest(centers, zcols)
+            new_centers, changed = _centers_of(base, label, previous, zcols, centers)
             if changed == 0:
                 break
+            centers, previous = new_centers, label
+        label = _nearest(centers, zcols)
         order = sorted(range(len(centers)), key=lambda j: (-centers[j][-1], j))
         rank = {j: r for r, j in enumerate(order)}
         relabel = F.element_at(F.array(*[F.lit(rank[j]) for j in range(len(centers))]), label + 1)
