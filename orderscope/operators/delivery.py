@@ -154,6 +154,24 @@ def late_and_costly(facts: DataFrame, min_delay: int = 0, min_ratio: float = 30)
         "n", exact_ratio("low", "n", 100).cast("double").alias("low_rating_rate_pct"))
 
 
+
+def low_rating_baseline(facts: DataFrame, min_delay: int = 0, min_ratio: float = 30) -> DataFrame:
+    """Low-score share of all review facts beside that of the late, high-freight rows.
+
+    The late-and-costly share means little without the share over every row;
+    both come from one aggregation, with their ratio (NULL when the overall
+    share is NULL or 0).
+    """
+    flagged = (F.col("delivery_delay") > min_delay) & (F.col("freight_ratio") > min_ratio)
+    low = F.col("review_score") <= LOW_SCORE
+    g = facts.agg(F.count(F.lit(1)).alias("n"), F.count_if(low).alias("low"),
+                  F.count_if(flagged).alias("flagged_n"), F.count_if(flagged & low).alias("flagged_low"))
+    overall = exact_ratio("low", "n", 100)
+    flagged_rate = exact_ratio("flagged_low", "flagged_n", 100)
+    return g.select("n", overall.cast("double").alias("low_rating_rate_pct"), "flagged_n",
+                    flagged_rate.cast("double").alias("flagged_low_rating_rate_pct"),
+                    F.try_divide(flagged_rate.cast("double"), overall.cast("double")).alias("rate_ratio"))
+
 # Reference SQL (DuckDB). Reviews are reduced to their first stored record;
 # DuckDB numbers scanned rows in stored order with row_number() OVER ().
 
@@ -279,3 +297,20 @@ SELECT count(*)::BIGINT AS n,
            AS low_rating_rate_pct
 FROM f WHERE delivery_delay > 0 AND freight_ratio > 30
 """
+
+LOW_RATING_BASELINE_SQL = f"""
+WITH f AS ({REVIEW_FACTS_SQL}),
+g AS (
+  SELECT count(*)::BIGINT AS n,
+         count(*) FILTER (WHERE review_score <= 3) AS low,
+         count(*) FILTER (WHERE delivery_delay > 0 AND freight_ratio > 30)::BIGINT AS flagged_n,
+         count(*) FILTER (WHERE delivery_delay > 0 AND freight_ratio > 30 AND review_score <= 3) AS flagged_low
+  FROM f)
+SELECT n,
+       CASE WHEN n > 0 THEN low * 100.0 / n END AS low_rating_rate_pct,
+       flagged_n,
+       CASE WHEN flagged_n > 0 THEN flagged_low * 100.0 / flagged_n END AS flagged_low_rating_rate_pct,
+       CASE WHEN n > 0 AND low > 0 AND flagged_n > 0 THEN (flagged_low * 1.0 / flagged_n) / (low * 1.0 / n) END
+           AS rate_ratio
+FROM g
+"""

@@ -124,6 +124,10 @@ def late_and_costly(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_and_costly(delivery.review_facts(read_tables(spark, folder)))
 
 
+def low_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.low_rating_baseline(delivery.review_facts(read_tables(spark, folder)))
+
+
 # Funnel, cohorts and buyer value
 
 def status_funnel(spark: SparkSession, folder: str) -> DataFrame:

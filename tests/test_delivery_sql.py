@@ -15,6 +15,7 @@ CASES = [
     (queries.delay_box_stats, delivery.DELAY_BOX_STATS_SQL),
     (queries.score_profile, delivery.SCORE_PROFILE_SQL),
     (queries.late_and_costly, delivery.LATE_AND_COSTLY_SQL),
+    (queries.low_rating_baseline, delivery.LOW_RATING_BASELINE_SQL),
 ]
 
 
@@ -49,3 +50,15 @@ def test_box_stats_example(spark):
     facts = spark.createDataFrame([(1, d) for d in (1, 2, 3, 4, 100)], "review_score int, delivery_delay int")
     r = delivery.delay_box_stats(facts).collect()[0]
     assert (r.q1, r.median, r.q3, r.whisker_low, r.whisker_high) == (2.0, 3.0, 4.0, 1.0, 4.0)
+
+
+def test_low_rating_baseline_example(spark):
+    # Four rows: two late with high freight (one low score), two on time (one low score, one NULL ratio).
+    facts = spark.createDataFrame(
+        [(1, 3, 40.0), (5, 2, 31.0), (2, -4, 10.0), (4, -1, None)],
+        "review_score int, delivery_delay int, freight_ratio double")
+    r = delivery.low_rating_baseline(facts).collect()[0]
+    assert (r.n, r.low_rating_rate_pct, r.flagged_n, r.flagged_low_rating_rate_pct, r.rate_ratio) == (
+        4, 50.0, 2, 50.0, 1.0)
+    empty = delivery.low_rating_baseline(facts.limit(0)).collect()[0]
+    assert (empty.n, empty.low_rating_rate_pct, empty.rate_ratio) == (0, None, None)
