@@ -54,7 +54,7 @@ def category_low_ratings(t, min_rows: int = 50, limit: int | None = 15) -> DataF
     orders = (t.order_headers
               .filter((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
               .select("order_id", delivery_delay().alias("delay")))
-    reviews = t.first_reviews.filter(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    reviews = t.first_reviews_with("order_id", "review_score").filter(F.col("review_score").isNotNull())
     items = (t.order_items.select("order_id", "product_id", "price", "freight_value")
              .join(t.products.select("product_id", "product_category_name"), "product_id")
              .join(bounded_broadcast(t.translation), "product_category_name"))
@@ -81,7 +81,7 @@ def category_low_ratings(t, min_rows: int = 50, limit: int | None = 15) -> DataF
 def _delivered_item_reviews(t) -> DataFrame:
     """Item x review rows of completed deliveries, with the delay in days."""
     orders = t.order_headers.filter(completed_delivery()).select("order_id", delivery_delay().alias("delivery_delay"))
-    reviews = t.first_reviews.select("order_id", "review_score")
+    reviews = t.first_reviews_with("order_id", "review_score")
     return (orders.join(reviews, "order_id")
             .join(t.order_items.select("order_id", "price", "freight_value"), "order_id"))
 

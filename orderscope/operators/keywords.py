@@ -50,7 +50,8 @@ def match_keywords(texts: DataFrame, keywords: DataFrame, text_col: str, id_cols
 
 def tag_review_keywords(t) -> DataFrame:
     """First matching keyword and its answer for every first review record with a message."""
-    reviews = t.first_reviews.filter(F.col("review_comment_message").isNotNull())
+    reviews = t.first_reviews_with("review_id", "review_comment_message").filter(
+        F.col("review_comment_message").isNotNull())
     return match_keywords(reviews, t.faq_keywords, "review_comment_message", ["review_id"])
 
 

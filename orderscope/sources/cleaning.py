@@ -38,15 +38,16 @@ def first_per_key(df: DataFrame, key: str, order_cols: list[str], columns: list[
             .select(*[F.col(f"_first.row.{c}").alias(c) for c in columns]))
 
 
-def dedupe_reviews(reviews: DataFrame) -> DataFrame:
+def dedupe_reviews(reviews: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS) -> DataFrame:
     """One row per ``review_id``: its first record in stored order.
 
     ``reviews`` must be a direct Parquet scan (see :func:`with_stored_order`).
     Later records with the same id are dropped whether they are exact copies or
-    point to another order. Ids compare exactly.
+    point to another order. Ids compare exactly. Only ``columns`` travel
+    through the aggregate, so analyses of scores never shuffle the free text.
     """
     ordered = with_stored_order(reviews).filter(F.col("review_id").isNotNull())
-    return first_per_key(ordered, "review_id", ["_file", "_row"], list(REVIEW_COLUMNS))
+    return first_per_key(ordered, "review_id", ["_file", "_row"], list(columns))
 
 
 def clean_category_keys(translation: DataFrame) -> DataFrame:

@@ -154,6 +154,11 @@ class Tables:
         from orderscope.sources.cleaning import dedupe_reviews
         return dedupe_reviews(self.order_reviews)
 
+    def first_reviews_with(self, *columns: str) -> DataFrame:
+        """First stored record per review id, carrying only ``columns``."""
+        from orderscope.sources.cleaning import dedupe_reviews
+        return dedupe_reviews(self.order_reviews, columns)
+
     @cached_property
     def translation(self) -> DataFrame:
         """Category translation with byte-order marks stripped from the keys."""
