@@ -15,13 +15,17 @@ from orderscope.operators.facts import valid_orders
 
 
 def cohort_activity(t) -> DataFrame:
-    """Distinct buyer-months of valid, dated orders with cohort month and offset."""
+    """Distinct buyer-months of valid, dated orders with cohort month and offset.
+
+    One shuffle on the buyer: each buyer's months are gathered as a sorted
+    set (combined map-side, so at most one entry per month reaches the
+    reducer from each task), whose first element is the cohort.
+    """
     months = (valid_orders(t.order_headers)
               .join(t.customer_records.select("customer_id", "customer_unique_id"), "customer_id")
-              .select("customer_unique_id", month_start("order_purchase_timestamp").alias("m"))
-              .distinct())
-    cohort = F.min("m").over(Window.partitionBy("customer_unique_id"))
-    with_cohort = months.withColumn("c", cohort)
+              .select("customer_unique_id", month_start("order_purchase_timestamp").alias("m")))
+    per_buyer = months.groupBy("customer_unique_id").agg(F.array_sort(F.collect_set("m")).alias("ms"))
+    with_cohort = per_buyer.select("customer_unique_id", F.col("ms")[0].alias("c"), F.explode("ms").alias("m"))
     offset = ((F.year("m") - F.year("c")) * 12 + (F.month("m") - F.month("c"))).cast("int")
     return with_cohort.select("customer_unique_id", month_label("m").alias("purchase_month"),
                               month_label("c").alias("cohort_month"), offset.alias("month_offset"))
@@ -32,19 +36,21 @@ def cohort_counts(activity: DataFrame, start: str = "2017-01", max_offset: int =
 
     Cohorts are assigned over all data and only then filtered to ``>= start``.
     The grid has every kept cohort times every offset in 0..max_offset seen in
-    any cohort; the offsets are gathered into one small array (at most
-    ``max_offset + 1`` values) and exploded per cohort.
+    any cohort. After the count, each cohort becomes one row holding a map of
+    offset to buyers; the offsets seen anywhere come from a window over those
+    few cohort rows, and exploding them fills the grid, all in one job.
     """
     counts = (activity.filter(F.col("month_offset") <= max_offset)
               .groupBy("cohort_month", "month_offset")
               .agg(F.countDistinct("customer_unique_id").alias("buyers")))
-    offsets = counts.agg(F.sort_array(F.collect_set("month_offset"))).scalar()
-    cohorts = (counts.filter(month_from_label("cohort_month") >= month_from_label(F.lit(start)))
-               .select("cohort_month").distinct())
-    grid = cohorts.select("cohort_month", F.explode(offsets).alias("month_offset"))
-    return (grid.join(counts, ["cohort_month", "month_offset"], "left")
-            .select("cohort_month", "month_offset", F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"))
-            .orderBy("cohort_month", "month_offset"))
+    per_cohort = counts.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_offset", "buyers"))).alias("cells"))
+    seen = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("cells")).over(Window.partitionBy()))))
+    grid = (per_cohort.select("cohort_month", "cells", seen.alias("offsets"))
+            .filter(month_from_label("cohort_month") >= month_from_label(F.lit(start)))
+            .select("cohort_month", "cells", F.explode("offsets").alias("month_offset")))
+    buyers = F.coalesce(F.try_element_at("cells", F.col("month_offset")), F.lit(0)).cast("bigint")
+    return grid.select("cohort_month", "month_offset", buyers.alias("buyers")).orderBy("cohort_month", "month_offset")
 
 
 def cohort_retention(counts: DataFrame) -> DataFrame:
