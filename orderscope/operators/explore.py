@@ -57,11 +57,11 @@ def slice_sales(t, month_from: str | None = None, month_to: str | None = None,
     if month_to is not None:
         orders = orders.filter(ts < F.lit(_next_month(_month_start_lit(month_to))).cast("timestamp_ntz"))
     if month_from is None or month_to is None:
-        series = revenue.gmv_series(t)
+        span = revenue.gmv_series(t).agg(F.struct(F.min("ds").alias("lo"), F.max("ds").alias("hi"))).scalar()
         if month_from is None:
-            orders = orders.filter(ts >= series.agg(F.min("ds")).scalar().cast("timestamp_ntz"))
+            orders = orders.filter(ts >= span["lo"].cast("timestamp_ntz"))
         if month_to is None:
-            orders = orders.filter(ts < F.add_months(series.agg(F.max("ds")).scalar(), 1).cast("timestamp_ntz"))
+            orders = orders.filter(ts < F.add_months(span["hi"], 1).cast("timestamp_ntz"))
     buyers = t.customer_records.select("customer_id", "customer_state").filter(F.col("customer_state").isNotNull())
     if states:
         buyers = buyers.filter(F.col("customer_state").isin(*states))

@@ -36,17 +36,21 @@ SEGMENT_ACTIONS = {
 def standardize(rfm: DataFrame, cols: tuple[str, ...] = RFM_COLUMNS) -> DataFrame:
     """Z-scores with the population standard deviation; rows with a NULL are dropped first.
 
-    A column with zero deviation gives 0. Means and deviations are scalar
-    aggregates over the kept rows, merged into one pass by the optimizer.
+    A column with zero deviation gives 0. All means and deviations come from
+    one aggregate job over the kept rows; its single row is then applied as
+    literals, so the feature table does not recompute them per use.
     """
     kept = rfm.dropna(subset=list(cols))
     stats = kept.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in cols],
-                     *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in cols])
+                     *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in cols]).first()
     zs = []
     for c in cols:
-        mean = stats.select(f"m_{c}").scalar()
-        sd = stats.select(f"s_{c}").scalar()
-        zs.append(F.when(sd > 0, (F.col(c).cast("double") - mean) / sd).otherwise(F.lit(0.0)).alias(f"{c}_z"))
+        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if mean is None or sd is None or sd <= 0:
+            z = F.lit(0.0)
+        else:
+            z = (F.col(c).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
+        zs.append(z.alias(f"{c}_z"))
     return kept.select(*kept.columns, *zs)
 
 
