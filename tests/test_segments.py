@@ -75,3 +75,33 @@ def test_profile_names_actions_sample(spark, sf001):
     assert got == {s: min(50, n) for s, n in sizes.items()}
     assert sorted(s1.collect()) == sorted(s2.collect())
     seg.unpersist()
+
+
+def _numpy_lloyd(x, c, tol=1e-4, max_iter=300):
+    """Plain Lloyd's iteration with the same stopping rule, for comparison."""
+    threshold = tol * float(x.var(axis=0).mean())
+    sse = None
+    for _ in range(max_iter):
+        d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        j = d.argmin(axis=1)
+        sse = float(d[np.arange(len(x)), j].sum())
+        new = np.array([x[j == cl].mean(axis=0) if (j == cl).any() else c[cl] for cl in range(len(c))])
+        shift = float(((new - c) ** 2).sum())
+        c = new
+        if shift <= threshold:
+            break
+    return c, sse
+
+
+def test_lloyd_matches_numpy_for_several_runs_at_once(spark):
+    # Made-up points in three loose groups; two runs of different k advance in the same passes.
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(m, 1.0, size=(120, 3)) for m in (-3.0, 0.0, 4.0)])
+    df = spark.createDataFrame([(f"b{i}", *map(float, p)) for i, p in enumerate(x)],
+                               "customer_id string, " + ", ".join(f"{c} double" for c in segments.Z_COLUMNS))
+    inits = [x[[0, 200]].copy(), x[[5, 150, 300, 359]].copy()]
+    got = segments.lloyd(df, inits)
+    for (centres, sse), init in zip(got, inits):
+        want_c, want_sse = _numpy_lloyd(x, init.copy())
+        assert np.allclose(centres, want_c, rtol=0, atol=1e-9)
+        assert math.isclose(sse, want_sse, rel_tol=1e-9)
