@@ -89,9 +89,24 @@ def _local_lloyd(sample: np.ndarray, centers: np.ndarray, max_iter: int = 300, t
 
 
 def _sample(points: DataFrame, zcols: tuple[str, ...], id_col: str, seed: int, size: int) -> np.ndarray:
-    """A bounded, seeded sample of points: the ``size`` smallest by a hash of the id."""
-    rows = (points.orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), id_col).limit(size)
-            .select(*zcols).collect())
+    """A bounded, seeded sample of points: the ``size`` smallest by a hash of the id.
+
+    A filter on the hash first keeps about twice ``size`` rows, a prefix of
+    the same hash order, so each task hands only its share of that prefix
+    to the final top-``size`` merge instead of ``size`` rows of its own. If
+    the prefix holds fewer than ``size`` rows the unfiltered order is used,
+    so the sample is the same either way.
+    """
+    h = F.xxhash64(F.lit(seed), F.col(id_col))
+    n = points.count()
+    fraction = 2.0 * size / n if n else 1.0
+    ranked = points
+    if fraction < 1.0:
+        cut = min(int(-(2 ** 63) + fraction * 2.0 ** 64), 2 ** 63 - 1)
+        ranked = points.filter(h < F.lit(cut))
+    rows = ranked.orderBy(h, id_col).limit(size).select(*zcols).collect()
+    if fraction < 1.0 and len(rows) < size:
+        rows = points.orderBy(h, id_col).limit(size).select(*zcols).collect()
     return np.array([[float(r[c]) for c in zcols] for r in rows], dtype=float)
 
 

@@ -105,3 +105,14 @@ def test_lloyd_matches_numpy_for_several_runs_at_once(spark):
         want_c, want_sse = _numpy_lloyd(x, init.copy())
         assert np.allclose(centres, want_c, rtol=0, atol=1e-9)
         assert math.isclose(sse, want_sse, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("size", [50, 3000, 20000])
+def test_sample_is_the_smallest_hashes(spark, size):
+    pts = spark.range(20000).select(F.concat(F.lit("b"), F.col("id").cast("string")).alias("customer_id"),
+                                    *[(F.col("id") % 89 * 1.0 + i).alias(c) for i, c in enumerate(segments.Z_COLUMNS)])
+    got = segments._sample(pts, segments.Z_COLUMNS, "customer_id", 42, size)
+    h = F.xxhash64(F.lit(42), F.col("customer_id"))
+    want = [[float(r[c]) for c in segments.Z_COLUMNS]
+            for r in pts.orderBy(h, "customer_id").limit(size).select(*segments.Z_COLUMNS).collect()]
+    assert got.tolist() == want
