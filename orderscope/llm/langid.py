@@ -95,28 +95,39 @@ class PieceModel:
 
     def score(self, chars: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log probability of each word in each language."""
-        alpha = self.forward(chars, lengths)
-        return np.log(np.maximum(alpha[lengths, np.arange(len(chars))], 1e-300))
+        parts = []
+        for k, some, size in slices(chars, lengths):
+            whole = self.forward(some, size)[size, np.arange(len(size))]
+            parts.append(np.log(np.maximum(whole, 1e-300)))
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.languages)))
 
     def fit(self, chars: np.ndarray, lengths: np.ndarray, counts: np.ndarray, rounds: int) -> None:
         """Expectation maximisation over words with their counts in each language."""
-        at = np.arange(len(chars))
         for _ in range(rounds):
-            alpha = self.forward(chars, lengths)
-            total = np.maximum(alpha[lengths, at], 1e-300)
-            beta = np.zeros_like(alpha)
-            beta[lengths, at] = 1
             used = np.zeros_like(self.weight)
-            for i in reversed(range(chars.shape[1])):
-                for end, rows, nodes in self.paths(chars, lengths, i):
-                    onward = beta[end, rows] * self.weight[nodes]
-                    beta[i, rows] += onward
-                    share = alpha[i, rows] * onward / total[rows] * counts[rows]
-                    for k in range(share.shape[1]):
-                        used[:, k] += np.bincount(nodes, share[:, k], len(used))
+            for k, some, size in slices(chars, lengths):
+                self._expect(some, size, counts[k:k + len(size)], used)
             used = (used + 0.01) * self.is_piece[:, None]
             self.weight = used / used.sum(axis=0)
 
+    def _expect(self, chars: np.ndarray, lengths: np.ndarray, counts: np.ndarray, used: np.ndarray) -> None:
+        """Add the expected number of uses of every piece in these words."""
+        at, alpha = np.arange(len(chars)), self.forward(chars, lengths)
+        total = np.maximum(alpha[lengths, at], 1e-300)
+        beta = np.zeros_like(alpha)
+        beta[lengths, at] = 1
+        for i in reversed(range(chars.shape[1])):
+            for end, rows, nodes in self.paths(chars, lengths, i):
+                onward = beta[end, rows] * self.weight[nodes]
+                beta[i, rows] += onward
+                np.add.at(used, nodes, alpha[i, rows] * onward / total[rows] * counts[rows])
+
+
+def slices(chars: np.ndarray, lengths: np.ndarray, words: int = 1 << 14) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first word, bytes, lengths) of blocks of words, each as wide as its longest word."""
+    for k in range(0, len(lengths), words):
+        yield k, chars[k:k + words, :lengths[k]], lengths[k:k + words]
+
 
 def word_table(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct letter runs of blocks of texts.
@@ -155,17 +166,15 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def predict(batches: Iterator[pa.RecordBatch], model: PieceModel, slice_words: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+def predict(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     """Add ``lang_pred`` and ``score`` to batches whose first column is ``text``; the text is dropped."""
     for batch in batches:
         texts = batch.column(0)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         for i, j, row, index, chars, lengths in word_table(texts):
-            logs = [model.score(chars[k:k + slice_words, :lengths[k]], lengths[k:k + slice_words])
-                    for k in range(0, len(lengths), slice_words)]
-            if not logs:
+            if not len(lengths):
                 continue
-            logs = np.concatenate(logs)
+            logs = model.score(chars, lengths)
             sums = np.stack([np.bincount(row, logs[index, k], j - i) for k in range(logs.shape[1])], axis=1)
             words = np.bincount(row, minlength=j - i)
             # The square root keeps the posterior of long texts from being always 1:
@@ -186,7 +195,7 @@ def predict(batches: Iterator[pa.RecordBatch], model: PieceModel, slice_words: i
                               names=[*batch.schema.names[1:], "lang_pred", "score"])
 
 
-def fit_languages(labelled: DataFrame, vocabulary: str, sample_bytes: int = 8 << 20, rounds: int = 4) -> PieceModel | None:
+def fit_languages(labelled: DataFrame, vocabulary: str, sample_bytes: int = 2 << 20, rounds: int = 3) -> PieceModel | None:
     """Fit piece probabilities on ``(text, lang)`` rows; None if no row has a language.
 
     Only the fit uses a sample: distinct texts chosen by a hash, of about
