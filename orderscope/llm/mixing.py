@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from orderscope.plans.jobs import shared_root
+
 BITS = 40
-CELLS = 1 << 10
+# A plan of at most this many sources goes to every task, so that documents stay where they are.
+MOST_SHARED = 100_000
 
 
 def tokens_of(text: Column) -> Column:
@@ -65,7 +68,7 @@ def source_weights(tokens: DataFrame, budget_ratio: float, entropy: float, most_
 
 def order_in_pass(nth: Column, seed: int) -> Column:
     """Pseudo-random place of a document in pass ``nth``; equal rows share a place."""
-    return F.pmod(F.xxhash64(F.lit(seed), nth.cast("int"), "doc_id", "text"), F.lit(1 << BITS))
+    return F.pmod(F.xxhash64(F.lit(seed), nth.cast("int"), "content"), F.lit(1 << BITS))
 
 
 def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, entropy: float = 0.95, most_repeats: float = 4.0,
@@ -81,9 +84,11 @@ def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, entropy: float = 0.9
     A source of any size is cut into cells of its permuted order; only the one
     cell in which its budget ends is sorted.
     """
+    shared_root(docs.sparkSession)
     columns = [F.col(f"`{c}`") for c in docs.columns]
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = docs.select(F.struct(*columns).alias("_row"), F.col("doc_id"), F.col("text"), key.alias("source_key"), tokens_of(F.col("text")).alias("tokens"))
+    rows = docs.select(F.struct(*columns).alias("_row"), F.xxhash64("doc_id", "text").alias("content"),
+                       key.alias("source_key"), tokens_of(F.col("text")).alias("tokens"))
     totals = rows.groupBy("source_key").agg(F.sum("tokens").alias("tokens"))
     plan = (source_weights(totals, budget_ratio, entropy, most_repeats)
             .withColumn("passes", F.floor("repeats").cast("int"))
@@ -100,7 +105,9 @@ def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, entropy: float = 0.9
            .groupBy("source_key").agg(F.coalesce(F.min(F.when(F.col("upto") > F.col("rest"), F.col("place"))), F.lit(1 << BITS)).alias("stop")))
     plan = plan.join(cut, "source_key", "left").withColumn("stop", F.coalesce("stop", F.lit(1 << BITS)))
     blocks = F.greatest(F.lit(1), F.ceil(F.sum("tokens").over(Window.partitionBy(F.lit(1))) * budget_ratio / block_tokens))
-    plan = plan.withColumn("blocks", blocks).withColumnRenamed("tokens", "source_tokens")
+    plan = plan.withColumn("blocks", blocks).drop("tokens").checkpoint()
+    if plan.count() <= MOST_SHARED:
+        plan = F.broadcast(plan)
     copies = (rows.join(plan, "source_key").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("passes"))))
               .withColumn("place", order_in_pass(F.col("_copy"), seed)).where("_copy < passes or place < stop"))
     spot = (F.col("_copy") + F.col("place") / float(1 << BITS)) / F.col("repeats") * F.col("blocks")

@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.llm.flat import gram_hashes, word_hashes
+from orderscope.llm.flat import gram_hashes, mix, word_hashes
 
 # units(texts) yields (first row, row after the last, units, n + 1 offsets of the rows among them).
 Units = Callable[[pa.Array], Iterator[tuple[int, int, np.ndarray, np.ndarray]]]
@@ -89,10 +90,10 @@ def by_bucket(bucket: np.ndarray, owner: np.ndarray, ids: np.ndarray, keys: np.n
     """Pack items bound for the same bucket into one row; each row has its own short list of documents."""
     order = np.lexsort((owner, bucket))
     bucket, owner = bucket[order], owner[order]
-    new = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+    new = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))[:len(order)])
     sizes = np.diff(np.append(new, len(order)))
-    first = np.concatenate(([True], (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])))
-    counts = np.add.reduceat(first, new)
+    first = np.concatenate(([True], (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])))[:len(order)]
+    counts = np.add.reduceat(first, new) if len(new) else new
     local = np.cumsum(first) - 1
     columns = {"bucket": pa.array(bucket[new], pa.int32()), "ids": binaries(ids[owner[first]], counts), "keys": binaries(keys[owner[first]], counts),
                "owner": binaries((local - np.repeat(local[new], sizes)).astype(np.uint32), sizes)}
@@ -102,6 +103,25 @@ def by_bucket(bucket: np.ndarray, owner: np.ndarray, ids: np.ndarray, keys: np.n
 PACKED = "bucket int, ids binary, keys binary, owner binary"
 
 
+def by_part(ids: np.ndarray, keys: np.ndarray, owner: np.ndarray, parts: int, name: str, values: np.ndarray) -> pa.Table:
+    """Pack values on their way back to their documents: one row for each group of documents."""
+    part = (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return pa.table(by_bucket(part[owner], owner, ids, keys, {name: values})[1])
+
+
+def gather(table: pa.Table, name: str, kind) -> pa.Table:
+    """One row for each document with all the values that :func:`by_part` sent to it."""
+    ids, keys, owner = unpack(table)
+    values, _ = joined(table.column(name), kind)
+    order = np.lexsort((ids, keys))
+    new = np.concatenate(([True], (keys[order][1:] != keys[order][:-1]) | (ids[order][1:] != ids[order][:-1])))
+    document = np.empty(len(order), np.int64)
+    document[order] = np.cumsum(new) - 1
+    first, owner = order[new], document[owner]
+    order = np.argsort(owner, kind="stable")
+    return pa.table({"doc_id": ids[first], "key": keys[first], name: binaries(values[order], np.bincount(owner, minlength=len(first)))})
+
+
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document ids and keys, and the document index of every packed item."""
     ids, counts = joined(table.column("ids"), np.int64)
@@ -140,7 +160,7 @@ def anchor_batches(batches: Iterator[pa.RecordBatch], w: Windows, buckets: int)
         yield pa.record_batch(columns)
 
 
-def repeated_anchors(table: pa.Table) -> pa.Table:
+def repeated_anchors(table: pa.Table, parts: int) -> pa.Table:
     """Step 1, reduce side: the anchors of each document that occur in another document too."""
     ids, keys, owner = unpack(table)
     hashes, _ = joined(table.column("hashes"), np.uint32)
@@ -152,22 +172,18 @@ def repeated_anchors(table: pa.Table) -> pa.Table:
         several = (np.minimum.reduceat(of, new) != np.maximum.reduceat(of, new)) | (np.minimum.reduceat(text, new) != np.maximum.reduceat(text, new))
         keep = np.repeat(several, np.diff(np.append(new, len(hashes))))
         hashes, owner = hashes[keep], owner[keep]
-    return by_document(ids, keys, owner, {"hashes": hashes})
-
-
-def by_document(ids: np.ndarray, keys: np.ndarray, owner: np.ndarray, fields: dict[str, np.ndarray]) -> pa.Table:
-    order = np.argsort(owner, kind="stable")
-    owner = owner[order]
-    new = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(new, len(owner)))
-    return pa.table({"doc_id": ids[owner[new]], "key": keys[owner[new]], **{k: binaries(v[order], sizes) for k, v in fields.items()}})
+    return by_part(ids, keys, owner, parts, "hashes", hashes)
 
 
 def slice_batches(batches: Iterator[pa.RecordBatch], w: Windows, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Step 2, map side: the units of all windows with a repeated anchor, by bucket."""
+    """Step 2, map side: the units of all windows with a repeated anchor, by bucket.
+
+    Neighbouring windows overlap, so the units are compressed.
+    """
+    shrink = zstandard.ZstdCompressor()
     for batch in batches:
         ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        wanted = [np.frombuffer(b"".join(x), np.uint32) for x in batch.column(3).to_pylist()]
+        wanted = [np.frombuffer(x, np.uint32) for x in batch.column(3).to_pylist()]
         for i, j, units, offsets in w.units(batch.column(2)):
             row, first, last, hashes = anchors(units, offsets, w)
             short = (hashes >> np.uint64(32)).astype(np.int64)
@@ -183,11 +199,12 @@ def slice_batches(batches: Iterator[pa.RecordBatch], w: Windows, buckets: int) -
             lengths = (last - first + w.size)[order]
             edges = np.searchsorted(bucket[order], np.append(columns["bucket"].to_numpy(), buckets))
             total = np.concatenate(([0], np.cumsum(lengths)))
-            columns["units"] = binaries(units[spread(first[order], lengths)], np.diff(total[edges]))
+            found = binaries(units[spread(first[order], lengths)], np.diff(total[edges])).to_pylist()
+            columns["units"] = pa.array(map(shrink.compress, found), pa.binary())
             yield pa.record_batch(columns)
 
 
-def matched_stretches(table: pa.Table, w: Windows) -> pa.Table:
+def matched_stretches(table: pa.Table, w: Windows, parts: int) -> pa.Table:
     """Step 2, reduce side: stretches covered by windows that a document with a smaller id has too.
 
     Slices equal as a whole are compared once: all but those of the smallest
@@ -198,7 +215,8 @@ def matched_stretches(table: pa.Table, w: Windows) -> pa.Table:
     anchor, _ = joined(table.column("hashes"), np.uint32)
     first, _ = joined(table.column("first"), np.uint32)
     count = joined(table.column("count"), np.uint8)[0].astype(np.int64)
-    units, _ = joined(table.column("units"), np.dtype(w.unit))
+    grow = zstandard.ZstdDecompressor()
+    units = np.frombuffer(b"".join(map(grow.decompress, table.column("units").to_pylist())), w.unit)
     lengths = count + w.size - 1
     starts = np.cumsum(lengths) - lengths
     content, document = word_hashes(units, starts, starts + lengths), ids[owner]
@@ -224,14 +242,14 @@ def matched_stretches(table: pa.Table, w: Windows) -> pa.Table:
     end = np.append(begin[1:], len(window)) - 1 if len(begin) else begin
     at = first[slice_of[begin]] + window[begin]
     spans = np.stack((at, first[slice_of[begin]] + window[end] + w.size), axis=1).astype(np.int32).reshape(-1).view(np.int64)
-    return by_document(ids, keys, owner[slice_of[begin]], {"spans": spans})
+    return by_part(ids, keys, owner[slice_of[begin]], parts, "spans", spans)
 
 
-def covered(n: int, spans: list[bytes] | None) -> np.ndarray:
+def covered(n: int, spans: bytes | None) -> np.ndarray:
     """Which of ``n`` units lie in one of the packed spans."""
     change = np.zeros(n + 1, np.int32)
     if spans:
-        ends = np.frombuffer(b"".join(spans), np.int32).reshape(-1, 2)
+        ends = np.frombuffer(spans, np.int32).reshape(-1, 2)
         np.add.at(change, ends[:, 0], 1)
         np.add.at(change, ends[:, 1], -1)
     return np.cumsum(change[:-1]) > 0
@@ -247,10 +265,10 @@ def with_repeats(docs: DataFrame, w: Windows) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
                         F.xxhash64("text").alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     repeated = (texts.mapInArrow(lambda b: anchor_batches(b, w, buckets), PACKED + ", hashes binary").groupBy("bucket")
-                .applyInArrow(repeated_anchors, "doc_id long, key long, hashes binary")
-                .groupBy("doc_id", "key").agg(F.collect_list("hashes").alias("hashes")))
+                .applyInArrow(lambda t: repeated_anchors(t, buckets), PACKED + ", hashes binary").groupBy("bucket")
+                .applyInArrow(lambda t: gather(t, "hashes", np.uint32), "doc_id long, key long, hashes binary"))
     spans = (texts.join(repeated, ["doc_id", "key"]).select("doc_id", "key", "text", "hashes")
              .mapInArrow(lambda b: slice_batches(b, w, buckets), PACKED + ", hashes binary, first binary, count binary, units binary")
-             .groupBy("bucket").applyInArrow(lambda t: matched_stretches(t, w), "doc_id long, key long, spans binary")
-             .groupBy("doc_id", "key").agg(F.collect_list("spans").alias("spans")))
+             .groupBy("bucket").applyInArrow(lambda t: matched_stretches(t, w, buckets), PACKED + ", spans binary")
+             .groupBy("bucket").applyInArrow(lambda t: gather(t, "spans", np.int64), "doc_id long, key long, spans binary"))
     return texts.join(spans, ["doc_id", "key"], "left").select("doc_id", "key", "text", "spans")
