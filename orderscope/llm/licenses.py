@@ -69,10 +69,10 @@ FAMILIES = [
 SIGNATURES = [
     (1, 1.0, r"spdx-license-identifier: ?(?:{id})(?![a-z0-9])"),
     (2, 0.95, r"(?:licensed|released|distributed|published|available|covered|provided|shared) under (?:the terms of )?{name}"
-              r"(?![a-z])(?: licen[cs]e)?"),
-    (3, 0.9, r"{name} licen[cs]e,? (?:version|v\.?) ?[0-9][0-9.]*[0-9]?"),
+              r"(?!\p{L})(?: licen[cs]e)?"),
+    (3, 0.9, r"(?<![\p{L}0-9]){name} licen[cs]e,? (?:version|v\.?) ?[0-9][0-9.]*[0-9]?"),
     (4, 0.8, r"licen[cs]e: ?\"?(?:{name}|{id})(?![a-z0-9])"),
-    (5, 0.6, r"(?<![a-z]){name} licen[cs]e(?![a-z])"),
+    (5, 0.6, r"(?<![\p{L}0-9]){name} licen[cs]e(?!\p{L})"),
 ]
 # Sentences, addresses and notices that name no licence by itself: label, priority, confidence, keyword, expression.
 PHRASES = [
