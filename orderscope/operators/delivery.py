@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.functions.core import (
-    bounded_broadcast, completed_delivery, days_between, delivery_delay, exact_ratio, mean_of, pct,
+    completed_delivery, days_between, delivery_delay, exact_ratio, mean_of, pct,
     round_half_up,
 )
 
@@ -57,7 +57,7 @@ def category_low_ratings(t, min_rows: int = 50, limit: int | None = 15) -> DataF
     reviews = t.first_reviews_with("order_id", "review_score").filter(F.col("review_score").isNotNull())
     items = (t.order_items.select("order_id", "product_id", "price", "freight_value")
              .join(t.products.select("product_id", "product_category_name"), "product_id")
-             .join(bounded_broadcast(t.translation), "product_category_name"))
+             .join(t.translation, "product_category_name"))
     rows = orders.join(reviews, "order_id").join(items, "order_id")
     g = rows.groupBy(F.col("product_category_name_english").alias("category")).agg(
         F.countDistinct("order_id").alias("total_orders"),

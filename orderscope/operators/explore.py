@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.core import (
-    bounded_broadcast, mean_of, month_label, month_start, pct,
+    mean_of, month_label, month_start, pct,
 )
 from orderscope.operators import revenue
 from orderscope.operators.facts import valid_orders
@@ -73,7 +73,7 @@ def slice_sales(t, month_from: str | None = None, month_to: str | None = None,
             .join(t.order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value"),
                   "order_id")
             .join(products, "product_id")
-            .join(bounded_broadcast(translation), "product_category_name")
+            .join(translation, "product_category_name")
             .select("order_id", "order_item_id", "product_id", "order_purchase_timestamp", "customer_state",
                     F.col("product_category_name_english").alias("category"), "price", "freight_value"))
 

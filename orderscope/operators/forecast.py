@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderscope.functions.core import bounded_broadcast, normal_quantile
+from orderscope.functions.core import normal_quantile
 
 # Model settings: prior scale of slope changes, number and range of changepoints,
 # prior scales of base level and slope, and of event effects.
@@ -48,12 +48,12 @@ def _unkeyed(df: DataFrame, added: bool) -> DataFrame:
 # Events ---------------------------------------------------------------------
 
 def event_days(calendar: DataFrame) -> DataFrame:
-    """Every day covered by an event window: (day, holiday). The calendar is small."""
-    days = calendar.select(
+    """Every day covered by an event window: (day, holiday). A window that ends before it starts covers none."""
+    days = calendar.filter("lower_window <= upper_window").select(
         "holiday",
         F.explode(F.sequence(F.date_add("ds", F.col("lower_window")), F.date_add("ds", F.col("upper_window"))))
         .alias("day"))
-    return bounded_broadcast(days)
+    return days
 
 
 def event_flags(series: DataFrame, calendar: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -77,7 +77,7 @@ def with_holidays(df: DataFrame, calendar: DataFrame, keys: tuple[str, ...] = ()
 def future_periods(series: DataFrame, keys: tuple[str, ...] = (), periods: int = 3) -> DataFrame:
     """History months (is_future false) plus the next ``periods`` month starts per key."""
     hist = series.select(*keys, "ds", F.lit(False).alias("is_future"))
-    last = series.groupBy(*keys).agg(F.max("ds").alias("last"))
+    last = series.groupBy(*keys).agg(F.max("ds").alias("last")).filter("last is not null")
     fut = last.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("i"), "last").select(
         *keys, F.add_months("last", F.col("i")).alias("ds"), F.lit(True).alias("is_future"))
     return hist.unionByName(fut)

@@ -1,20 +1,16 @@
 """Keyword answers: tag review messages with the first matching keyword.
 
 The ordered keyword list is small and does not grow with the data, so it is
-packed into one array value (after a size check) and every message is matched
+packed into one array value and every message is matched
 locally with higher-order functions: no shuffle of the messages, which can be
 thousands of characters long, and every message is read in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest keyword list matched as a single array value; longer lists are
-# matched in chunks of this size and the best chunk result is kept.
-MAX_RULES_PER_PASS = 5_000
-
 
 def _first_match(text: Column, rules: Column) -> Column:
     hits = F.filter(rules, lambda r: F.instr(text, r["keyword"]) > 0)
@@ -25,27 +21,13 @@ def match_keywords(texts: DataFrame, keywords: DataFrame, text_col: str, id_cols
     """Add ``keyword`` and ``answer`` of the first keyword (by priority) found in ``text_col``.
 
     Matching is a case-sensitive substring test without trimming or Unicode
-    normalisation. Texts with no match get NULLs.
+    normalisation. Texts with no match get NULLs. Every text keeps its own row,
+    also where ids repeat.
     """
-    n_rules = keywords.count()
-    ranked = keywords.select("priority", "keyword", "answer")
-    if n_rules <= MAX_RULES_PER_PASS:
-        rules = ranked.agg(F.sort_array(F.collect_list(F.struct("priority", "keyword", "answer")))).scalar()
-        hit = _first_match(F.col(text_col), F.col("_rules"))
-        return (texts.select(*id_cols, text_col, rules.alias("_rules"))
-                .select(*id_cols, hit["keyword"].alias("keyword"), hit["answer"].alias("answer")))
-    # Large lists: match each chunk separately, then keep the best priority per text.
-    chunks = (n_rules + MAX_RULES_PER_PASS - 1) // MAX_RULES_PER_PASS
-    chunked = ranked.withColumn("chunk", F.ntile(chunks).over(Window.orderBy("priority", "keyword")))
-    best = None
-    for c in range(1, chunks + 1):
-        rules = (chunked.filter(F.col("chunk") == c)
-                 .agg(F.sort_array(F.collect_list(F.struct("priority", "keyword", "answer")))).scalar())
-        part = (texts.select(*id_cols, text_col, rules.alias("_rules"))
-                .select(*id_cols, _first_match(F.col(text_col), F.col("_rules")).alias("hit")))
-        best = part if best is None else best.unionByName(part)
-    out = best.groupBy(*id_cols).agg(F.min("hit").alias("hit"))
-    return out.select(*id_cols, F.col("hit.keyword").alias("keyword"), F.col("hit.answer").alias("answer"))
+    rules = keywords.agg(F.sort_array(F.collect_list(F.struct("priority", "keyword", "answer")))).scalar()
+    hit = _first_match(F.col(text_col), F.col("_rules"))
+    return (texts.select(*id_cols, text_col, rules.alias("_rules"))
+            .select(*id_cols, hit["keyword"].alias("keyword"), hit["answer"].alias("answer")))
 
 
 def tag_review_keywords(t) -> DataFrame:

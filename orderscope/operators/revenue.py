@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.core import (
-    bounded_broadcast, exact_ratio, mean_of, month_label, month_start, pct, round_half_up,
+    exact_ratio, mean_of, month_label, month_start, pct, round_half_up,
     valid_order,
 )
 from orderscope.operators.facts import order_item_totals, valid_order_totals, valid_orders
@@ -115,7 +115,7 @@ def state_revenue(t, per_order: bool = False) -> DataFrame:
 def categorized_valid_items(t, require_time: bool = False) -> DataFrame:
     """Valid orders' item lines with their English category (untranslated lines dropped)."""
     items = t.order_items.join(valid_orders(t.order_headers, require_time).select("order_id"), "order_id")
-    translation = bounded_broadcast(t.translation)
+    translation = t.translation
     return (items.join(t.products.select("product_id", "product_category_name"), "product_id")
             .join(translation, "product_category_name")
             .withColumnRenamed("product_category_name_english", "category"))

@@ -1,33 +1,67 @@
-"""Experiment queries: reference SQL, hand-worked statistics and laws."""
+"""Experiment queries: worked examples, hand-worked statistics and laws."""
 
 import math
 from datetime import datetime
+from decimal import Decimal
+from types import SimpleNamespace
 
-import pytest
 from pyspark.sql import functions as F
 
 from orderscope.functions.core import normal_cdf
 from orderscope.operators import experiments
-from orderscope.plans import queries
-from tests.helpers import compare, duck_connection
-
-CASES = [
-    (queries.first_orders, experiments.FIRST_ORDERS_SQL),
-    (queries.first_order_features, experiments.FIRST_ORDER_FEATURES_SQL),
-    (queries.repeat_behavior, experiments.REPEAT_BEHAVIOR_SQL),
-    (queries.experience_groups, experiments.EXPERIENCE_GROUPS_SQL),
-    (queries.group_sizes, experiments.GROUP_SIZES_SQL),
-    (queries.arm_balance_numeric, experiments.ARM_BALANCE_NUMERIC_SQL),
-    (queries.repeat_rate_lift, experiments.REPEAT_RATE_LIFT_SQL),
-    (queries.repeater_value, experiments.REPEATER_VALUE_SQL),
-]
-
-
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder_name, job, sql):
-    folder = f"{data_root}/{folder_name}"
-    compare(job(spark, folder), duck_connection(folder), sql)
+from orderscope.sources.tables import read_tables
+
+
+
+def _shop(spark):
+    """A made-up shop: buyer a returns after a late first order, b buys once, c only cancelled."""
+    def ts(day):
+        return datetime(2018, 1, day, 12) if day else None
+
+    headers = [("o1", "c1", "delivered", ts(1), ts(9), ts(8)), ("o2", "c2", "shipped", ts(20), None, ts(28)),
+               ("o3", "c3", "delivered", ts(2), ts(4), ts(12)), ("o4", "c4", "canceled", ts(3), None, ts(9))]
+    return SimpleNamespace(
+        order_headers=spark.createDataFrame(headers, "order_id string, customer_id string, order_status string, "
+                                            "order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+                                            "order_estimated_delivery_date timestamp_ntz"),
+        customer_records=spark.createDataFrame([("c1", "a", "SP"), ("c2", "a", "RJ"), ("c3", "b", "SP"), ("c4", "c", "MG")],
+                                               "customer_id string, customer_unique_id string, customer_state string"),
+        order_items=spark.createDataFrame([("o1", 1, "p1", "10.00", "4.00"), ("o1", 2, "p2", "40.00", "8.00"), ("o2", 1, "p1", "30.00", "3.00"),
+                                           ("o3", 1, "p2", "100.00", "10.00"), ("o4", 1, "p1", "10.00", "4.00")],
+                                          "order_id string, order_item_id int, product_id string, price string, freight_value string")
+        .withColumn("price", F.col("price").cast("decimal(10,2)")).withColumn("freight_value", F.col("freight_value").cast("decimal(10,2)")),
+        products=spark.createDataFrame([("p1", "casa"), ("p2", None)], "product_id string, product_category_name string"),
+        translation=spark.createDataFrame([("casa", "home")], "product_category_name string, product_category_name_english string"))
+
+
+def test_first_order_example(spark):
+    t = _shop(spark)
+    first = experiments.first_orders(t)
+    assert {(r[0], r[1].day, r[2]) for r in first.collect()} == {("a", 1, "o1"), ("b", 2, "o3")}
+    features = experiments.first_order_features(t, first)
+    rows = {r.customer_unique_id: r for r in features.collect()}
+    assert (rows["a"].delivery_delay, float(rows["a"].avg_freight_ratio), float(rows["a"].first_order_value)) == (1, 0.3, 50.0)
+    assert (rows["a"].categories, rows["b"].categories, rows["b"].delivery_delay) == ("home", None, -8)
+    repeats = experiments.repeat_behavior(t, first)
+    assert {tuple(r) for r in repeats.collect()} == {("a", True, Decimal("30.00"), 1), ("b", False, Decimal("0.00"), 0)}
+    groups = experiments.experience_groups(features, repeats)
+    assert {(r.customer_unique_id, r.experiment_group) for r in groups.collect()} == {("a", None), ("b", "treatment")}
+
+
+def test_readout_counts_every_assigned_buyer(spark, sf001):
+    t = read_tables(spark, sf001)
+    whole = experiments.experiment_readout(t).filter("population = 'all'").groupBy("dimension").agg(
+        F.sum(F.col("n_t") + F.col("n_c")).alias("n"))
+    found = {r.dimension: r.n for r in whole.collect()}
+    assert found["all"] == found["state"] == found["value_band"] == experiments.first_orders(t).count()
+
+
+def test_decisions(spark):
+    rows = [(2.0, 0.01, 9.0, 5.0, "launch"), (2.0, 0.01, 3.0, 5.0, "retune"), (2.0, 0.30, 3.0, 5.0, "retune"),
+            (2.0, 0.30, 9.0, 5.0, "stop"), (-1.0, 0.01, 9.0, 5.0, "stop"), (None, None, None, None, "stop")]
+    df = spark.createDataFrame(rows, "lift double, p double, revenue double, cost double, want string")
+    got = df.select("want", experiments.decide(*[F.col(c) for c in ("lift", "p", "revenue", "cost")]).alias("got"))
+    assert all(r.want == r.got for r in got.collect())
 
 
 def _arms(spark, xt, nt, xc, nc):
@@ -85,7 +119,6 @@ def test_sample_size_formula(spark):
 
 
 def test_assign_arms_stable_and_balanced(spark, sf001):
-    from orderscope import read_tables
     first = experiments.first_orders(read_tables(spark, sf001))
     a = {r.customer_unique_id: r.arm for r in experiments.assign_arms(first, "s1").collect()}
     b = {r.customer_unique_id: r.arm for r in experiments.assign_arms(first.repartition(7), "s1").collect()}

@@ -30,15 +30,13 @@ def test_keyword_priority_and_case(spark):
     assert got == {1: "refund", 2: None}
 
 
-def test_keyword_chunked_path_agrees(spark, monkeypatch):
-    texts = spark.createDataFrame([(1, "late refund"), (2, "LATE"), (3, "x troca y")], "id int, msg string")
-    kw = spark.createDataFrame([(1, "refund", "A"), (2, "late", "B"), (3, "troca", "C"), (4, "x", "D")],
+def test_keywords_of_a_long_list(spark):
+    texts = spark.createDataFrame([(1, "late refund"), (1, "late"), (2, "LATE"), (3, "x troca y")], "id int, msg string")
+    filler = [(i, f"word{i}", "-") for i in range(10, 7000)]
+    kw = spark.createDataFrame([(1, "refund", "A"), (2, "late", "B"), (3, "troca", "C"), (4, "x", "D"), *filler],
                                "priority int, keyword string, answer string")
-    single = sorted(keywords.match_keywords(texts, kw, "msg", ["id"]).collect())
-    monkeypatch.setattr(keywords, "MAX_RULES_PER_PASS", 1)
-    chunked = sorted(keywords.match_keywords(texts, kw, "msg", ["id"]).collect())
-    assert single == chunked
-
+    got = sorted((r.id, r.answer or "") for r in keywords.match_keywords(texts, kw, "msg", ["id"]).collect())
+    assert got == [(1, "A"), (1, "B"), (2, ""), (3, "C")]
 
 def test_slice_payments_counts_per_item(spark):
     sl = spark.createDataFrame([("o1",), ("o1",)], "order_id string")

@@ -105,3 +105,13 @@ def test_backtest_ignores_data_after_cutoff(spark):
     pa = {(r.cutoff, r.ds): r.yhat for r in a if r.cutoff == first_cut}
     pb = {(r.cutoff, r.ds): r.yhat for r in b if r.cutoff == first_cut}
     assert pa and all(np.isclose(pa[k], pb[k]) for k in pa)
+
+
+def test_empty_series_has_no_future(spark):
+    series = spark.createDataFrame([], "ds date, y double")
+    assert forecast.future_periods(series).count() == 0
+
+
+def test_reversed_event_window_matches_no_day(spark):
+    calendar = spark.sql("select 'x' holiday, date'2018-01-01' ds, 3 lower_window, 1 upper_window")
+    assert forecast.event_days(calendar).count() == 0
