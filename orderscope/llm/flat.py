@@ -23,7 +23,7 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
-def row_blocks(offsets: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def row_blocks(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges whose texts hold at most ``most`` bytes together, or one longer text."""
     i, n = 0, len(offsets) - 1
     while i < n:

@@ -129,7 +129,7 @@ def slices(chars: np.ndarray, lengths: np.ndarray, words: int = 1 << 14) -> Iter
         yield k, chars[k:k + words, :lengths[k]], lengths[k:k + words]
 
 
-def word_table(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def word_table(texts: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct letter runs of blocks of texts.
 
     Yields (first row, row after the last, row of each word, index of each word

@@ -48,7 +48,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values if size == width else np.minimum(values[:size - width], values[width - size:])
 
 
-def anchors(units: np.ndarray, offsets: np.ndarray, w: Windows, step: int = 1 << 20) -> tuple[np.ndarray, ...]:
+def anchors(units: np.ndarray, offsets: np.ndarray, w: Windows, step: int = 1 << 19) -> tuple[np.ndarray, ...]:
     """(row, first window, last window, anchor hash) of runs of windows that name the same anchor."""
     place = np.uint64((1 << 24) - 1)
     found = []
@@ -105,7 +105,7 @@ PACKED = "bucket int, ids binary, keys binary, owner binary"
 
 def by_part(ids: np.ndarray, keys: np.ndarray, owner: np.ndarray, parts: int, name: str, values: np.ndarray) -> pa.Table:
     """Pack values on their way back to their documents: one row for each group of documents."""
-    part = (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    part = (mix(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
     return pa.table(by_bucket(part[owner], owner, ids, keys, {name: values})[1])
 
 
@@ -125,7 +125,7 @@ def gather(table: pa.Table, name: str, kind) -> pa.Table:
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document ids and keys, and the document index of every packed item."""
     ids, counts = joined(table.column("ids"), np.int64)
-    keys, _ = joined(table.column("keys"), np.int64)
+    keys, _ = joined(table.column("keys"), np.int32)
     owner, sizes = joined(table.column("owner"), np.uint32)
     return ids, keys, owner.astype(np.int64) + np.repeat(np.cumsum(counts) - counts, sizes)
 
@@ -133,31 +133,29 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def anchor_batches(batches: Iterator[pa.RecordBatch], w: Windows, buckets: int) -> Iterator[pa.RecordBatch]:
     """Step 1, map side: anchor hashes by bucket.
 
-    An anchor found in several documents of a batch is known to repeat. Two of
+    An anchor found in several documents of a block is known to repeat. Two of
     its documents go to its bucket, to vouch for it there; the others pass
     through buckets below 0, which are not looked at again. So an anchor that
     is in a third of all documents does not gather them in one place.
     """
-    for n, batch in enumerate(batches):
+    n = 0
+    for batch in batches:
         ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        owner, hashes = [], []
         for i, _, units, offsets in w.units(batch.column(2)):
-            row, _, _, found = anchors(units, offsets, w)
-            owner.append(row + i)
-            hashes.append(found)
-        owner, hashes = np.concatenate(owner or [[]]).astype(np.int64), np.concatenate(hashes or [[]]).astype(np.uint64)
-        if not len(owner):
-            continue
-        order = np.lexsort((owner, hashes))
-        owner, hashes = owner[order], hashes[order]
-        twice = np.concatenate(([False], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])))
-        owner, hashes = owner[~twice], hashes[~twice]
-        nth = np.arange(len(owner))
-        nth -= np.maximum.accumulate(np.where(np.concatenate(([True], hashes[1:] != hashes[:-1])), nth, 0))
-        bucket = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-        bucket = np.where(nth > 1, -1 - (n + owner) % buckets, bucket)
-        _, columns = by_bucket(bucket, owner, ids, keys, {"hashes": (hashes >> np.uint64(32)).astype(np.uint32)})
-        yield pa.record_batch(columns)
+            owner, _, _, hashes = anchors(units, offsets, w)
+            order = np.lexsort((owner, hashes))
+            owner, hashes = owner[order] + i, hashes[order]
+            twice = np.concatenate(([False], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])))[:len(owner)]
+            owner, hashes = owner[~twice], hashes[~twice]
+            if not len(owner):
+                continue
+            n += 1
+            nth = np.arange(len(owner))
+            nth -= np.maximum.accumulate(np.where(np.concatenate(([True], hashes[1:] != hashes[:-1])), nth, 0))
+            bucket = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
+            bucket = np.where(nth > 1, -1 - n % buckets, bucket)
+            _, columns = by_bucket(bucket, owner, ids, keys, {"hashes": (hashes >> np.uint64(32)).astype(np.uint32)})
+            yield pa.record_batch(columns)
 
 
 def repeated_anchors(table: pa.Table, parts: int) -> pa.Table:
@@ -204,6 +202,15 @@ def slice_batches(batches: Iterator[pa.RecordBatch], w: Windows, buckets: int) -
             yield pa.record_batch(columns)
 
 
+def slice_hashes(units: np.ndarray, starts: np.ndarray, lengths: np.ndarray, some: int = 1 << 13) -> np.ndarray:
+    """Content hashes of consecutive slices, ``some`` at a time to save memory."""
+    parts = [np.zeros(0, np.uint64)]
+    for i in range(0, len(starts), some):
+        begin, size = starts[i:i + some] - starts[i], lengths[i:i + some]
+        parts.append(word_hashes(units[starts[i]:starts[i] + begin[-1] + size[-1]], begin, begin + size))
+    return np.concatenate(parts)
+
+
 def matched_stretches(table: pa.Table, w: Windows, parts: int) -> pa.Table:
     """Step 2, reduce side: stretches covered by windows that a document with a smaller id has too.
 
@@ -219,7 +226,7 @@ def matched_stretches(table: pa.Table, w: Windows, parts: int) -> pa.Table:
     units = np.frombuffer(b"".join(map(grow.decompress, table.column("units").to_pylist())), w.unit)
     lengths = count + w.size - 1
     starts = np.cumsum(lengths) - lengths
-    content, document = word_hashes(units, starts, starts + lengths), ids[owner]
+    content, document = slice_hashes(units, starts, lengths), ids[owner]
     order = np.lexsort((document, content, anchor))
     new = np.concatenate(([True], (content[order][1:] != content[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])))
     model = np.empty(len(order), np.int64)
@@ -263,12 +270,12 @@ def with_repeats(docs: DataFrame, w: Windows) -> DataFrame:
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
-                        F.xxhash64("text").alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                        F.hash("text").alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     repeated = (texts.mapInArrow(lambda b: anchor_batches(b, w, buckets), PACKED + ", hashes binary").groupBy("bucket")
                 .applyInArrow(lambda t: repeated_anchors(t, buckets), PACKED + ", hashes binary").groupBy("bucket")
-                .applyInArrow(lambda t: gather(t, "hashes", np.uint32), "doc_id long, key long, hashes binary"))
+                .applyInArrow(lambda t: gather(t, "hashes", np.uint32), "doc_id long, key int, hashes binary"))
     spans = (texts.join(repeated, ["doc_id", "key"]).select("doc_id", "key", "text", "hashes")
              .mapInArrow(lambda b: slice_batches(b, w, buckets), PACKED + ", hashes binary, first binary, count binary, units binary")
              .groupBy("bucket").applyInArrow(lambda t: matched_stretches(t, w, buckets), PACKED + ", spans binary")
-             .groupBy("bucket").applyInArrow(lambda t: gather(t, "spans", np.int64), "doc_id long, key long, spans binary"))
+             .groupBy("bucket").applyInArrow(lambda t: gather(t, "spans", np.int64), "doc_id long, key int, spans binary"))
     return texts.join(spans, ["doc_id", "key"], "left").select("doc_id", "key", "text", "spans")
