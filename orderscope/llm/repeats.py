@@ -268,7 +268,7 @@ def with_repeats(docs: DataFrame, w: Windows) -> DataFrame:
     A null id counts as the largest one, a null text as empty. Rows with the
     same id and different texts keep separate results.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
                         F.hash("text").alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     repeated = (texts.mapInArrow(lambda b: anchor_batches(b, w, buckets), PACKED + ", hashes binary").groupBy("bucket")
