@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm.components import connected_components, local_components
+from orderscope.llm.repeats import spread
 from orderscope.plans.jobs import shared_root
 
 DEGREE, CANDIDATES, ALPHA = 24, 64, 1.2
@@ -70,13 +71,16 @@ def range_search(rows: np.ndarray, lists: list[np.ndarray], queries: np.ndarray,
     until no new one turns up.
     """
     start = int((rows @ rows.mean(axis=0)).argmax())
-    width = max(1, max(map(len, lists)))
-    graph = np.repeat(np.arange(len(rows))[:, None], width, axis=1)
+    # The walk looks at a few neighbours of each row, the widening search at all of them.
+    width, n = max(1, min(CANDIDATES, max(map(len, lists)))), len(rows)
+    graph = np.repeat(np.arange(n)[:, None], width, axis=1)
     for i, own in enumerate(lists):
-        graph[i, :len(own)] = own
+        graph[i, :len(own[:width])] = own[:width]
+    degree = np.array([len(own) for own in lists])
+    begin, flat = np.cumsum(degree) - degree, np.concatenate(lists)
     found = []
-    for i in range(0, len(queries), 256):
-        q = queries[i:i + 256]
+    for i in range(0, len(queries), 64):
+        q = queries[i:i + 64]
         at, best = np.full(len(q), start), rows[q] @ rows[start]
         while True:
             near = np.einsum("qwd,qd->qw", rows[graph[at]], rows[q])
@@ -86,17 +90,21 @@ def range_search(rows: np.ndarray, lists: list[np.ndarray], queries: np.ndarray,
             if not closer.any():
                 break
             at, best = np.where(closer, graph[at, pick], at), np.where(closer, value, best)
-        n = len(rows)
         fresh = np.unique(np.concatenate((np.arange(len(q)) * n + at, np.arange(len(q)) * n + q)))
-        seen = fresh
+        seen = np.zeros(len(q) * n, bool)
+        seen[fresh] = True
         while len(fresh):
-            who, node = fresh // n, fresh % n
-            inside = np.concatenate([np.einsum("nd,nd->n", rows[node[k:k + 8192]], rows[q[who[k:k + 8192]]])
-                                     for k in range(0, len(node), 8192)]) >= least
-            who, node = who[inside], node[inside]
-            found.append(np.stack((q[who], node)))
-            fresh = np.setdiff1d((who[:, None] * n + graph[node]).ravel(), seen)
-            seen = np.union1d(seen, fresh)
+            more = []
+            for k in range(0, len(fresh), 8192):
+                who, node = fresh[k:k + 8192] // n, fresh[k:k + 8192] % n
+                inside = np.einsum("nd,nd->n", rows[node], rows[q[who]]) >= least
+                who, node = who[inside], node[inside]
+                found.append(np.stack((q[who], node)))
+                reached = np.repeat(who * n, degree[node]) + flat[spread(begin[node], degree[node])]
+                reached = np.unique(reached[~seen[reached]])
+                seen[reached] = True
+                more.append(reached)
+            fresh = np.concatenate(more)
     pairs = np.concatenate(found, axis=1)
     return pairs[0][pairs[0] != pairs[1]], pairs[1][pairs[0] != pairs[1]]
 
