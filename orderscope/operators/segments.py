@@ -1,11 +1,11 @@
 """Buyer segmentation: standardised RFM features, k-means, profiles and names.
 
 Clustering is Lloyd's k-means run as Spark aggregations over the cached
-feature table. Several seeded starts (k-means++ seeding on a bounded sample)
-advance together, one pass over the data per iteration, and the start with
-the lowest within-cluster sum of squares wins. Its centres are refined until
-assignments stop changing, so every buyer is nearest to the mean of its own
-segment. Only centres and per-cluster sums travel to the driver.
+feature table. Several seeded starts (k-means|| over all rows) advance
+together, one pass over the data per iteration, and the start with the lowest
+within-cluster sum of squares wins. Its centres are refined until every buyer
+is nearest to the mean of its own segment. Only centres and per-cluster sums
+travel to the driver.
 """
 
 from __future__ import annotations
@@ -54,82 +54,119 @@ def standardize(rfm: DataFrame, cols: tuple[str, ...] = RFM_COLUMNS) -> DataFram
     return kept.select(*kept.columns, *zs)
 
 
-def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a bounded sample held by the driver."""
-    n = len(sample)
-    centers = [sample[rng.integers(n)]]
-    d2 = ((sample - centers[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centers.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
-    return np.array(centers, dtype=float)
+# Points drawn per seeding pass, and the number of passes. Every row takes part in every pass.
+CANDIDATES_PER_PASS = 100
+SEEDING_PASSES = 5
+
 
+def _squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return sum((x[:, i, None] - centers[None, :, i]) ** 2 for i in range(x.shape[1]))
 
-def _local_lloyd(sample: np.ndarray, centers: np.ndarray, max_iter: int = 300, tol: float = 1e-4) -> np.ndarray:
-    """Lloyd iterations on the driver's bounded sample, to warm-start the full passes.
 
-    Stops by the same rule as the full passes: summed squared centre movement
-    at most ``tol`` times the mean variance of the sample.
+def _farthest_draws(centers: np.ndarray, zcols: tuple[str, ...], n: int, salt: int):
+    """mapInPandas function: each task's ``n`` first draws, with chances in proportion to squared distance.
+
+    A point draws an exponential waiting time whose rate is its squared
+    distance to the nearest centre; the shortest times are a sample without
+    replacement. The randomness comes from the point's hash, so the draw does
+    not depend on how the points are partitioned.
     """
-    c = centers.copy()
-    k, dims = c.shape
-    threshold = tol * float(sample.var(axis=0).mean())
-    for _ in range(max_iter):
-        j = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        n = np.bincount(j, minlength=k)
-        sums = np.stack([np.bincount(j, weights=sample[:, d], minlength=k) for d in range(dims)], axis=1)
-        new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], c)
-        shift = float(((new - c) ** 2).sum())
-        c = new
-        if shift <= threshold:
+    cols = list(zcols)
+
+    def run(batches):
+        kept = np.zeros((0, 1 + len(cols)))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            if len(x) == 0:
+                continue
+            d2 = _squared_distances(x, centers).min(axis=1)
+            h = pdf["_hash"].to_numpy(dtype=np.int64).view(np.uint64) ^ np.uint64(salt)
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+            u = ((h >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53
+            far = d2 > 0
+            drawn = np.column_stack([-np.log(u[far]) / d2[far], x[far]])
+            kept = np.concatenate([kept, drawn])
+            kept = kept[np.argsort(kept[:, 0], kind="stable")[:n]]
+        yield pd.DataFrame(kept, columns=["wait", *cols])
+
+    return run, "wait double, " + ", ".join(f"{c} double" for c in zcols)
+
+
+def _summary(points: DataFrame, zcols: tuple[str, ...], id_col: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A few hundred weighted points that stand for all points, for seeding (k-means||).
+
+    Starting from one point, each pass draws more from all rows with chances
+    in proportion to the squared distance from those drawn so far, so a small
+    far-off group is found however rare it is. A last pass gives each drawn
+    point the mean and the number of the rows nearest to it.
+    """
+    hashed = points.select(F.xxhash64(F.lit(seed), F.col(id_col)).alias("_hash"),
+                           *[F.col(c).cast("double").alias(c) for c in zcols])
+    first = hashed.agg(F.min_by(F.struct(*zcols), "_hash").alias("p")).first()["p"]
+    if first is None:
+        return np.zeros((0, len(zcols))), np.zeros(0)
+    drawn = np.array([list(first)], dtype=float)
+    for step in range(SEEDING_PASSES):
+        fn, schema = _farthest_draws(drawn, zcols, CANDIDATES_PER_PASS, (step + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
+        more = hashed.mapInPandas(fn, schema).orderBy("wait", *zcols).limit(CANDIDATES_PER_PASS).collect()
+        if not more:
             break
-    return c
+        drawn = np.concatenate([drawn, [[r[c] for c in zcols] for r in more]])
+    fn, schema = _partial_sums([drawn], zcols)
+    cells = (hashed.mapInPandas(fn, schema).groupBy("cluster")
+             .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in zcols]).orderBy("cluster").collect())
+    weights = np.array([r["n"] for r in cells], dtype=float)
+    return np.array([[r[c] for c in zcols] for r in cells]) / weights[:, None], weights
 
 
-def _sample(points: DataFrame, zcols: tuple[str, ...], id_col: str, seed: int, size: int) -> np.ndarray:
-    """A bounded, seeded sample of points: the ``size`` smallest by a hash of the id.
+def _kmeanspp(x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on weighted points."""
+    centers = [x[rng.choice(len(x), p=weights / weights.sum())]]
+    for _ in range(1, k):
+        mass = weights * _squared_distances(x, np.array(centers)).min(axis=1)
+        centers.append(x[rng.choice(len(x), p=mass / mass.sum())] if mass.sum() > 0 else x[rng.integers(len(x))])
+    return np.array(centers, dtype=float)
+
 
-    A filter on the hash first keeps about twice ``size`` rows, a prefix of
-    the same hash order, so each task hands only its share of that prefix
-    to the final top-``size`` merge instead of ``size`` rows of its own. If
-    the prefix holds fewer than ``size`` rows the unfiltered order is used,
-    so the sample is the same either way.
-    """
-    h = F.xxhash64(F.lit(seed), F.col(id_col))
-    n = points.count()
-    fraction = 2.0 * size / n if n else 1.0
-    ranked = points
-    if fraction < 1.0:
-        cut = min(int(-(2 ** 63) + fraction * 2.0 ** 64), 2 ** 63 - 1)
-        ranked = points.filter(h < F.lit(cut))
-    rows = ranked.orderBy(h, id_col).limit(size).select(*zcols).collect()
-    if fraction < 1.0 and len(rows) < size:
-        rows = points.orderBy(h, id_col).limit(size).select(*zcols).collect()
-    return np.array([[float(r[c]) for c in zcols] for r in rows], dtype=float)
+def _weighted_lloyd(x: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration on the weighted summary until no point changes its centre."""
+    c, before = centers.copy(), None
+    while True:
+        j = _squared_distances(x, c).argmin(axis=1)
+        if before is not None and (j == before).all():
+            return c
+        n = np.bincount(j, weights=weights, minlength=len(c))
+        sums = np.stack([np.bincount(j, weights=weights * x[:, d], minlength=len(c)) for d in range(x.shape[1])], axis=1)
+        c = np.where(n[:, None] > 0, sums / np.where(n > 0, n, 1)[:, None], c)
+        before = j
 
 
 def _partial_sums(centers_by_run: list[np.ndarray], zcols: tuple[str, ...]):
     """mapInPandas function: nearest centre of every run for each point, summed per task.
 
     Each task returns one small frame of (slot, cluster, n, sse, coordinate
-    sums); ties go to the lowest centre index.
+    sums, and the distance and place of the run's farthest point on the row
+    of its cluster); ties go to the lowest centre index.
     """
     runs = [np.asarray(c, dtype=float) for c in centers_by_run]
     cols = list(zcols)
 
     def run(batches):
         acc: dict[tuple[int, int], np.ndarray] = {}
+        farthest: dict[tuple[int, int], tuple[float, list[float]]] = {}
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
             if len(x) == 0:
                 continue
             for slot, c in enumerate(runs):
-                d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                d = _squared_distances(x, c)
                 j = d.argmin(axis=1)
                 dmin = d[np.arange(len(x)), j]
                 k = len(c)
+                i = int(dmin.argmax())
+                if dmin[i] > farthest.get((slot, int(j[i])), (-1.0,))[0]:
+                    farthest[slot, int(j[i])] = float(dmin[i]), x[i].tolist()
                 n = np.bincount(j, minlength=k)
                 sse = np.bincount(j, weights=dmin, minlength=k)
                 sums = [np.bincount(j, weights=x[:, i], minlength=k) for i in range(x.shape[1])]
@@ -137,10 +174,12 @@ def _partial_sums(centers_by_run: list[np.ndarray], zcols: tuple[str, ...]):
                     vec = np.array([n[cl], sse[cl], *[sm[cl] for sm in sums]], dtype=float)
                     key = (slot, int(cl))
                     acc[key] = acc[key] + vec if key in acc else vec
-        rows = [(slot, cl, int(v[0]), float(v[1]), *map(float, v[2:])) for (slot, cl), v in acc.items()]
-        yield pd.DataFrame(rows, columns=["slot", "cluster", "n", "sse", *cols])
+        rows = [(slot, cl, int(v[0]), float(v[1]), *map(float, v[2:]), *farthest.get((slot, cl), (0.0, None)))
+                for (slot, cl), v in acc.items()]
+        yield pd.DataFrame(rows, columns=["slot", "cluster", "n", "sse", *cols, "far", "far_point"])
 
-    schema = "slot int, cluster int, n long, sse double, " + ", ".join(f"{c} double" for c in cols)
+    schema = ("slot int, cluster int, n long, sse double, " + ", ".join(f"{c} double" for c in cols)
+              + ", far double, far_point array<double>")
     return run, schema
 
 
@@ -153,7 +192,8 @@ def lloyd(points: DataFrame, inits: list[np.ndarray], zcols: tuple[str, ...] = Z
     combines by (run, cluster). Only the centres come back to the driver.
     A run stops when the summed squared movement of its centres is at most
     ``tol`` times the mean variance of the features (the usual k-means rule),
-    or after ``max_iter`` passes.
+    or after ``max_iter`` passes. A centre without points moves to the point
+    farthest from its own centre.
     Returns the final centres and within-cluster sum of squares of each run.
     """
     centers = [c.copy() for c in inits]
@@ -167,7 +207,8 @@ def lloyd(points: DataFrame, inits: list[np.ndarray], zcols: tuple[str, ...] = Z
             break
         fn, schema = _partial_sums([centers[r] for r in active], zcols)
         sums = (pts.mapInPandas(fn, schema).groupBy("slot", "cluster")
-                .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(c).alias(c) for c in zcols])
+                .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(c).alias(c) for c in zcols],
+                     F.max("far").alias("far"), F.max_by("far_point", "far").alias("far_point"))
                 .collect())
         sse = {slot: 0.0 for slot in range(len(active))}
         moved = {slot: 0.0 for slot in range(len(active))}
@@ -178,6 +219,13 @@ def lloyd(points: DataFrame, inits: list[np.ndarray], zcols: tuple[str, ...] = Z
             mean = np.array([row[c] / row["n"] for c in zcols])
             moved[slot] += float(((mean - new[slot][j]) ** 2).sum())
             new[slot][j] = mean
+        for slot, r in enumerate(active):
+            own = [row for row in sums if row["slot"] == slot]
+            unused = sorted(set(range(len(centers[r]))) - {row["cluster"] for row in own})
+            far = max(own, key=lambda row: row["far"], default=None)
+            if unused and far is not None and far["far"] > 0:
+                new[slot][unused[0]] = far["far_point"]
+                moved[slot] = float("inf")
         still = []
         for slot, r in enumerate(active):
             inertia[r] = sse[slot]
@@ -189,22 +237,21 @@ def lloyd(points: DataFrame, inits: list[np.ndarray], zcols: tuple[str, ...] = Z
 
 
 def _starts(points: DataFrame, ks: list[int], n_init: int, seed: int, id_col: str,
-            zcols: tuple[str, ...], sample_size: int) -> list[tuple[int, np.ndarray]]:
-    sample = _sample(points, zcols, id_col, seed, sample_size)
-    if len(sample) == 0:
+            zcols: tuple[str, ...]) -> list[tuple[int, np.ndarray]]:
+    """``n_init`` seeded sets of centres for each k, fitted to a summary of all points."""
+    x, weights = _summary(points, zcols, id_col, seed)
+    if len(x) == 0:
         return []
     starts = []
     for k in ks:
         for i in range(n_init):
             rng = np.random.default_rng(seed * 1_000_003 + k * 1_009 + i)
-            seeded = _kmeanspp(sample, min(k, len(sample)), rng)
-            starts.append((k, _local_lloyd(sample, seeded)))
+            starts.append((k, _weighted_lloyd(x, weights, _kmeanspp(x, weights, k, rng))))
     return starts
 
 
 def kmeans_elbow(features: DataFrame, ks=range(2, 11), n_init: int = 10, seed: int = 42, max_iter: int = 300,
-                 zcols: tuple[str, ...] = Z_COLUMNS, id_col: str = "customer_id",
-                 sample_size: int = 20_000) -> DataFrame:
+                 zcols: tuple[str, ...] = Z_COLUMNS, id_col: str = "customer_id") -> DataFrame:
     """Within-cluster sum of squares for each k, best of ``n_init`` seeded starts.
 
     All ``len(ks) * n_init`` runs advance together, one pass over the cached
@@ -213,7 +260,7 @@ def kmeans_elbow(features: DataFrame, ks=range(2, 11), n_init: int = 10, seed: i
     spark: SparkSession = features.sparkSession
     points = features.select(id_col, *zcols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        starts = _starts(points, list(ks), n_init, seed, id_col, zcols, sample_size)
+        starts = _starts(points, list(ks), n_init, seed, id_col, zcols)
         results = lloyd(points, [c for _, c in starts], zcols, max_iter)
     finally:
         points.unpersist()
@@ -223,62 +270,64 @@ def kmeans_elbow(features: DataFrame, ks=range(2, 11), n_init: int = 10, seed: i
     return spark.createDataFrame([(int(k), float(v)) for k, v in sorted(best.items())], "k int, inertia double")
 
 
+def _distances(centers: list[list[float]], zcols: tuple[str, ...]) -> Column:
+    return F.array(*[sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, center)) for center in centers])
+
+
 def _nearest(centers: list[list[float]], zcols: tuple[str, ...]) -> Column:
-    dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, center)) for center in centers]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    out = F.lit(len(dists) - 1)
-    for j in range(len(dists) - 2, -1, -1):
-        out = F.when(dists[j] == best, F.lit(j)).otherwise(out)
-    return out.cast("int")
+    distances = _distances(centers, zcols)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _centers_of(df: DataFrame, label: Column, previous: Column | None, zcols: tuple[str, ...],
-                old: list[list[float]]) -> tuple[list[list[float]], int | None]:
-    """Mean point of each label, and how many points changed label since ``previous``, in one pass.
+def _settle(points: DataFrame, centers: list[list[float]], zcols: tuple[str, ...]) -> tuple[Column, list[list[float]]]:
+    """Repeat Lloyd's step until every point is nearest to the mean of its own label.
 
-    When no point changed, the current centres are already the means of their
-    own points: a fixed point of Lloyd's iteration.
+    Returns the label column and the means. One pass both checks the means of
+    the labels so far and computes the next ones. Distances within a relative
+    1e-9 count as equal, so rounding cannot keep the steps going. A label
+    without points moves to the point farthest from its mean.
     """
-    aggs = [F.avg(c).alias(c) for c in zcols]
-    if previous is not None:
-        aggs.append(F.count_if(label != previous).alias("_changed"))
-    rows = df.groupBy(label.alias("_s")).agg(*aggs).collect()
-    got = {r["_s"]: [r[c] for c in zcols] for r in rows}
-    changed = sum(r["_changed"] for r in rows) if previous is not None else None
-    return [got.get(j, old[j]) for j in range(len(old))], changed
-
-
-def segment(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 100,
-            zcols: tuple[str, ...] = Z_COLUMNS, id_col: str = "customer_id", refine_steps: int = 100,
-            sample_size: int = 20_000) -> DataFrame:
+    label, means = None, centers
+    while True:
+        nearest, distances = _nearest(means, zcols), _distances(means, zcols)
+        best = F.array_min(distances)
+        nearer = F.lit(True) if label is None else F.element_at(distances, label + 1) > best * (1 + 1e-9)
+        rows = points.groupBy(nearest.alias("_s")).agg(
+            F.count_if(nearer).alias("_moved"), F.max(best).alias("_far"),
+            F.max_by(F.array(*zcols), best).alias("_far_point"), *[F.avg(c).alias(c) for c in zcols]).collect()
+        found = {r["_s"]: [r[c] for c in zcols] for r in rows}
+        unused = [j for j in range(len(means)) if j not in found]
+        far = max(rows, key=lambda r: r["_far"])
+        refill = bool(unused) and far["_far"] > 0
+        if label is not None and not refill and sum(r["_moved"] for r in rows) == 0:
+            return label, means
+        label, means = nearest, [found.get(j, means[j]) for j in range(len(means))]
+        if refill:
+            label, means[unused[0]] = None, list(far["_far_point"])
+
+
+def segment(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 300,
+            zcols: tuple[str, ...] = Z_COLUMNS, id_col: str = "customer_id") -> DataFrame:
     """Add ``segment`` (0..k-1): k-means on the z columns, best of ``n_init`` seeded starts.
 
-    The winning centres are refined until no assignment changes, so each
-    point is nearest to the mean of its own segment. Segments are numbered by
-    descending mean of the last z column (spend): segment 0 spends most.
+    The winning centres are refined until each point is nearest to the mean
+    of its own segment. Segments are numbered by descending mean of the last
+    z column (spend): segment 0 spends most. With at least k distinct points
+    no segment is empty.
     """
-    base = features.persist(StorageLevel.MEMORY_AND_DISK)
+    base = features.select(id_col, *zcols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        starts = _starts(base, [k], n_init, seed, id_col, zcols, sample_size)
+        starts = _starts(base, [k], n_init, seed, id_col, zcols)
         if not starts:
-            return base.withColumn("segment", F.lit(None).cast("int"))
+            return features.withColumn("segment", F.lit(None).cast("int"))
         results = lloyd(base, [c for _, c in starts], zcols, max_iter)
         best_centers = min(results, key=lambda cs: cs[1])[0]
-        centers = [list(map(float, c)) for c in best_centers]
-        previous = None
-        for _ in range(refine_steps):
-            label = _nearest(centers, zcols)
-            new_centers, changed = _centers_of(base, label, previous, zcols, centers)
-            if changed == 0:
-                break
-            centers, previous = new_centers, label
-        label = _nearest(centers, zcols)
-        order = sorted(range(len(centers)), key=lambda j: (-centers[j][-1], j))
-        rank = {j: r for r, j in enumerate(order)}
-        relabel = F.element_at(F.array(*[F.lit(rank[j]) for j in range(len(centers))]), label + 1)
-        return base.withColumn("segment", relabel.cast("int"))
+        label, means = _settle(base, [list(map(float, c)) for c in best_centers], zcols)
     finally:
         base.unpersist()
+    order = sorted(range(k), key=lambda j: (-means[j][-1], j))
+    rank = F.array(*[F.lit(order.index(j)) for j in range(k)])
+    return features.withColumn("segment", F.element_at(rank, label + 1).cast("int"))
 
 
 def segment_profile(seg: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from orderscope.operators import segments
@@ -107,12 +106,32 @@ def test_lloyd_matches_numpy_for_several_runs_at_once(spark):
         assert math.isclose(sse, want_sse, rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("size", [50, 3000, 20000])
-def test_sample_is_the_smallest_hashes(spark, size):
-    pts = spark.range(20000).select(F.concat(F.lit("b"), F.col("id").cast("string")).alias("customer_id"),
-                                    *[(F.col("id") % 89 * 1.0 + i).alias(c) for i, c in enumerate(segments.Z_COLUMNS)])
-    got = segments._sample(pts, segments.Z_COLUMNS, "customer_id", 42, size)
-    h = F.xxhash64(F.lit(42), F.col("customer_id"))
-    want = [[float(r[c]) for c in segments.Z_COLUMNS]
-            for r in pts.orderBy(h, "customer_id").limit(size).select(*segments.Z_COLUMNS).collect()]
-    assert got.tolist() == want
+def _points(spark, rows):
+    return spark.createDataFrame(rows, "customer_id string, recency_z double, frequency_z double, monetary_z double")
+
+
+def test_small_far_group_gets_its_own_segment(spark):
+    # Made-up points: one loose crowd and three points far away, one row in ten thousand.
+    rng = np.random.default_rng(5)
+    rows = [(f"b{i}", *map(float, p)) for i, p in enumerate(rng.normal(0, 1, size=(30_000, 3)))]
+    rows += [(f"far{i}", 900.0 + i, 900.0, 900.0) for i in range(3)]
+    got = segments.segment(_points(spark, rows), k=2, n_init=2).collect()
+    assert {r.customer_id for r in got if r.segment == 0} == {"far0", "far1", "far2"}
+
+
+def test_no_segment_stays_empty(spark):
+    places = [(0.0, 0.0, 0.0), (1.0, 0.0, 0.0), (0.0, 5.0, 0.0), (0.0, 0.0, 9.0)]
+    df = _points(spark, [(f"b{i}", *places[min(i, 3)]) for i in range(40)])
+    assert len({r.segment for r in segments.segment(df, k=4, n_init=1).collect()}) == 4
+    # Two centres in one place: one of them has no points and moves to the farthest point.
+    stuck = np.array([[0.0, 0.0, 0.0]] * 2 + [[0.0, 5.0, 0.0], [0.0, 0.0, 9.0]])
+    (centres, sse), = segments.lloyd(df, [stuck])
+    assert sse == 0 and {tuple(c) for c in centres} == set(places)
+    label, _ = segments._settle(df, stuck.tolist(), segments.Z_COLUMNS)
+    assert df.select(label).distinct().count() == 4
+
+
+def test_fewer_points_than_segments(spark):
+    assert segments.segment(_points(spark, []), k=3).collect() == []
+    same = segments.segment(_points(spark, [("a", 1.0, 1.0, 1.0), ("b", 1.0, 1.0, 1.0)]), k=3).collect()
+    assert len({r.segment for r in same}) == 1
