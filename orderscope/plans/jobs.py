@@ -9,7 +9,6 @@ replaces its earlier outputs and streams resume from their saved progress.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,31 +17,12 @@ from orderscope.operators import experiments, forecast, revenue, rfm, segments
 from orderscope.operators.delivery import delivery_sla
 from orderscope.plans.queries import FORECAST_KEYS, FORECAST_MIN_ORDERS
 from orderscope.sources import io
+from orderscope.sources.io import shared_root
 from orderscope.sources.tables import read_tables
 from orderscope.streaming import gmv as gmv_stream
 from orderscope.streaming import reviews as review_stream
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared output folder: ``spark.checkpoint.dir``.
-
-    When it is unset on a local session (tests, a laptop), a fresh folder is
-    made and registered as the checkpoint folder; a cluster must set it.
-    """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="orderscope-")
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-
-
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return io.join_path(shared_root(spark), "orderscope", job, digest)
@@ -110,7 +90,7 @@ SEGMENT_EXPORT_SCHEMA = ("customer_id string, recency int, frequency bigint, mon
 def rfm_segmentation_job(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """RFM, standardise, cluster into k segments, name them and export the buyers as CSV."""
     t = read_tables(spark, folder)
-    seg = segments.segment(segments.standardize(rfm.buyer_rfm(t)), k=k)
+    seg = segments.segment(segments.standardize(io.stored(rfm.buyer_rfm(t))), k=k)
     labelled = (seg.select("customer_id", "recency", "frequency", "monetary", "segment")
                 .join(F.broadcast(segments.segment_names(seg).select("segment", "segment_name").distinct()),
                       "segment")
@@ -174,7 +154,7 @@ def gmv_forecast_job(spark: SparkSession, folder: str, keys: tuple[str, ...] = F
 
 def review_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "review_stream", folder)
-    return review_stream.review_stream_dedup(spark, folder, io.join_path(base, "reviews"),
+    return review_stream.review_stream_dedup(spark, folder, io.join_path(base, "arrivals"),
                                              io.join_path(base, "checkpoint"))
 
 

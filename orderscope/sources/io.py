@@ -6,6 +6,8 @@ or a rerun after a stop part-way, leaves the same tables.
 
 from __future__ import annotations
 
+import tempfile
+import time
 import uuid
 from functools import reduce
 
@@ -23,6 +25,49 @@ def join_path(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared output folder: ``spark.checkpoint.dir``.
+
+    When it is unset on a local session (tests, a laptop), a fresh folder is
+    made and registered as the checkpoint folder; a cluster must set it.
+    """
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="orderscope-")
+        sc.setCheckpointDir(folder)
+        return folder
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` read back from a new folder of the shared folder, so that steps reading it often compute it once."""
+    path = join_path(shared_root(df.sparkSession), "orderscope", "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def append_batch(df: DataFrame, path: str, batch: int) -> None:
+    """Store the rows of one stream batch. A batch that is replayed replaces only its own rows."""
+    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows that stream batches have stored at ``path``; none if no batch has run yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw CSV table: header row, comma-separated, double-quoted fields.
 
@@ -79,12 +124,13 @@ def partition_orders_by_month(orders: DataFrame, target: str, files_per_month_hi
     Range partitioning on (month, status, purchase time) spreads a busy month
     over several tasks while keeping each file sorted, so month, status and
     time filters skip most files and row groups. Orders without a purchase
-    time go to the NULL month.
+    time go to the NULL month. Without a hint, adaptive execution joins small
+    ranges, so the number of files follows the size of the table.
     """
     keys = [ORDER_MONTH, "order_status", "order_purchase_timestamp"]
     laid = orders.withColumn(ORDER_MONTH, month_label("order_purchase_timestamp"))
-    parts = files_per_month_hint or int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = laid.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    parts = [files_per_month_hint] if files_per_month_hint else []
+    laid = laid.repartitionByRange(*parts, *keys).sortWithinPartitions(*keys)
     write_table(laid, target, (ORDER_MONTH,))
 
 
@@ -103,28 +149,29 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str)
 
 
 POINTER = "_current"
+POINTER_SCHEMA = "run_id string, published_at long"
 
 
 def publish_tables(spark: SparkSession, target: str, tables: dict[str, DataFrame]) -> str:
     """Write a set of tables as one new version and then point readers at it.
 
-    All tables go to ``<target>/run=<id>/<name>`` first; a small pointer table
-    is replaced only after every write succeeded, so readers of
-    :func:`read_published` see either the old set or the new one, never a mix.
+    All tables go to ``<target>/run=<id>/<name>`` first; a row naming the run
+    is added to a small pointer table only after every write succeeded.
+    Readers of :func:`read_published` follow the newest row, so they see
+    either the old set or the new one, never a mix, and a stop at any moment
+    leaves the old set readable. Earlier runs stay until their owner removes them.
     """
     run_id = uuid.uuid4().hex
     for name, df in tables.items():
         write_table(df, join_path(target, f"run={run_id}", name))
-    write_table(spark.createDataFrame([(run_id,)], "run_id string"), join_path(target, POINTER))
+    pointer = spark.createDataFrame([(run_id, time.time_ns())], POINTER_SCHEMA).coalesce(1)
+    pointer.write.mode("append").parquet(join_path(target, POINTER))
     return run_id
 
 
 def current_run(spark: SparkSession, target: str) -> str | None:
-    try:
-        rows = spark.read.parquet(join_path(target, POINTER)).collect()
-    except AnalysisException:
-        return None
-    return rows[0].run_id if rows else None
+    published = read_batches(spark, join_path(target, POINTER), POINTER_SCHEMA)
+    return published.agg(F.max_by("run_id", "published_at")).first()[0]
 
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:

@@ -1,82 +1,51 @@
 """Monthly GMV kept up to date while item lines arrive as a stream.
 
-Each micro-batch joins its lines to the valid orders (a stream-static join),
-reduces them to one partial row per (purchase month, order), and stores the
-partials under ``order_month=<m>/batch=<id>`` with a dynamic partition
-overwrite, so a replayed batch replaces only its own partials. The months the
-batch touched are then recomputed from their partials (distinct orders, price
-sum) and a new version of the monthly table is written under
-``epoch=<id>``. A line counts in its order's purchase month however late it
-arrives; nothing is dropped for lateness.
+Each micro-batch reduces its lines to one total per order and stores those
+under ``totals/batch=<id>``, so its cost follows the batch and a replayed batch
+replaces only its own rows. At the end of a run the totals are joined to the
+orders as they are then, and a new version of the monthly table is published.
+A line counts in its order's purchase month however late it arrives, and also
+when its order becomes known or valid only after the line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from orderscope.functions.core import month_label
 from orderscope.operators.facts import valid_orders
-from orderscope.sources.io import join_path
+from orderscope.sources import io
 from orderscope.streaming.reviews import stream_table
 
+TOTALS_SCHEMA = "order_id string, price_sum decimal(20,2), batch long"
 
-def _latest_monthly(spark: SparkSession, monthly: str, before: int | None = None) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(monthly)
-    except AnalysisException:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("epoch") < before)
-    latest = versions.agg(F.max("epoch")).collect()[0][0]
-    if latest is None:
-        return None
-    return versions.filter(F.col("epoch") == latest).drop("epoch")
 
-
-def gmv_batch(orders: DataFrame, out: str):
-    partials_path = join_path(out, "partials")
-    monthly_path = join_path(out, "monthly")
+def order_totals_batch(totals: str):
+    """foreachBatch function storing the item totals per order of one micro-batch."""
 
     def handle(lines: DataFrame, epoch: int) -> None:
-        spark = lines.sparkSession
-        partial = (lines.join(orders, "order_id")
-                   .groupBy(month_label("order_purchase_timestamp").alias("order_month"), "order_id")
-                   .agg(F.sum("price").alias("price_sum"))
-                   .withColumn("batch", F.lit(epoch)))
-        partial.persist()
-        try:
-            (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("order_month", "batch").parquet(partials_path))
-            touched = [r.order_month for r in partial.select("order_month").distinct().collect()]
-        finally:
-            partial.unpersist()
-        previous = _latest_monthly(spark, monthly_path, before=epoch)
-        if not touched and previous is None:
-            return
-        fresh = (spark.read.parquet(partials_path).filter(F.col("order_month").isin(touched))
-                 .groupBy("order_month").agg(F.countDistinct("order_id").alias("order_count"),
-                                             F.sum("price_sum").cast("decimal(20,2)").alias("gmv")))
-        merged = fresh if previous is None else previous.filter(~F.col("order_month").isin(touched)).unionByName(fresh)
-        merged.write.mode("overwrite").parquet(join_path(monthly_path, f"epoch={epoch}"))
+        per_order = lines.groupBy("order_id").agg(F.sum("price").cast("decimal(20,2)").alias("price_sum"))
+        io.append_batch(per_order, totals, epoch)
 
     return handle
 
 
+def gmv_by_month(totals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders and GMV per purchase month, from item totals that may come in several parts per order."""
+    per_order = totals.groupBy("order_id").agg(F.sum("price_sum").alias("price_sum"))
+    return (valid_orders(orders).join(per_order, "order_id")
+            .groupBy(month_label("order_purchase_timestamp").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("price_sum").cast("decimal(20,2)").alias("gmv")))
+
+
 def live_monthly_gmv(spark: SparkSession, source_folder: str, orders: DataFrame, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process all available item files, then return the latest monthly table."""
-    valid = valid_orders(orders).select("order_id", "order_purchase_timestamp")
+    """Process all available item files, then publish and return the monthly table."""
+    totals = io.join_path(out, "totals")
     lines = stream_table(spark, source_folder, "order_items", max_files_per_trigger).select("order_id", "price")
-    query = (lines.writeStream.foreachBatch(gmv_batch(valid, out))
+    query = (lines.writeStream.foreachBatch(order_totals_batch(totals))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_monthly(spark, out)
-
-
-def read_monthly(spark: SparkSession, out: str) -> DataFrame:
-    latest = _latest_monthly(spark, join_path(out, "monthly"))
-    if latest is None:
-        return spark.createDataFrame([], "order_month string, order_count bigint, gmv decimal(20,2)")
-    return latest.select("order_month", F.col("order_count").cast("bigint"), "gmv").orderBy("order_month")
+    io.publish_tables(spark, out, {"monthly": gmv_by_month(io.read_batches(spark, totals, TOTALS_SCHEMA), orders)})
+    return io.read_published(spark, out, "monthly").orderBy("order_month")

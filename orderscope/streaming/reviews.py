@@ -1,22 +1,27 @@
 """Streaming ingestion of review records, first record per review id.
 
-Files are read as a stream in stored order. Each micro-batch keeps the first
-record per id within the batch (by file name and row position), drops ids
-already stored by earlier batches, and writes its rows into its own
-``batch=<id>`` folder with a dynamic partition overwrite. A batch that is
-replayed after a failure rewrites only its own folder, so stopping and
-restarting never loses or doubles a row; progress lives in the checkpoint.
+Each micro-batch stores its first record per id, with the record's file and
+row, under ``batch=<id>``; it reads nothing that earlier batches stored, so its
+cost follows the batch alone. Readers take the first record per id over all
+batches by file name and row. The order in which files arrive therefore does
+not matter. A batch that is replayed after a failure replaces only its own
+rows, so stopping and restarting never loses or doubles one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from orderscope.sources.cleaning import REVIEW_COLUMNS, first_per_key
+from orderscope.sources import io
+from orderscope.sources.cleaning import REVIEW_COLUMNS, first_per_key, with_stored_order
 from orderscope.sources.tables import SCHEMAS, table_path
 
+POSITION = ["_file", "_row"]
+ARRIVALS_SCHEMA = T.StructType([*SCHEMAS["order_reviews"].fields, T.StructField("_file", T.StringType()),
+                                T.StructField("_row", T.LongType()), T.StructField("batch", T.LongType())])
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table stored as ``<folder>/<name>.parquet``.
@@ -35,40 +40,26 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(path)
 
 
-def _stored_ids(spark: SparkSession, table: str, epoch: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    return stored.filter(F.col("batch") != epoch).select("review_id")
-
-
-def dedupe_batch(table: str):
-    """foreachBatch function writing the new first records of one micro-batch."""
+def first_records_batch(arrivals: str):
+    """foreachBatch function storing the first record per review id of one micro-batch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        firsts = first_per_key(batch, "review_id", ["_file", "_row"], list(REVIEW_COLUMNS))
-        stored = _stored_ids(spark, table, epoch)
-        if stored is not None:
-            firsts = firsts.join(stored, "review_id", "left_anti")
-        (firsts.withColumn("batch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
+        io.append_batch(first_per_key(batch, "review_id", POSITION, [*REVIEW_COLUMNS, *POSITION]), arrivals, epoch)
 
     return handle
 
 
-def review_stream_dedup(spark: SparkSession, source_folder: str, table: str, checkpoint: str,
+def review_stream_dedup(spark: SparkSession, source_folder: str, arrivals: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process all available review files, then return the stored review table."""
-    stream = (stream_table(spark, source_folder, "order_reviews", max_files_per_trigger)
-              .filter(F.col("review_id").isNotNull())
-              .withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}))
-    query = (stream.writeStream.foreachBatch(dedupe_batch(table))
+    """Process all available review files, then return the review table."""
+    stream = with_stored_order(stream_table(spark, source_folder, "order_reviews", max_files_per_trigger)
+                               .filter(F.col("review_id").isNotNull()))
+    query = (stream.writeStream.foreachBatch(first_records_batch(arrivals))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_review_table(spark, table)
+    return read_review_table(spark, arrivals)
 
 
-def read_review_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*REVIEW_COLUMNS)
+def read_review_table(spark: SparkSession, arrivals: str) -> DataFrame:
+    """One row per review id: the first of all records stored so far."""
+    return first_per_key(io.read_batches(spark, arrivals, ARRIVALS_SCHEMA), "review_id", POSITION, list(REVIEW_COLUMNS))

@@ -130,3 +130,33 @@ def test_live_gmv_restart(spark, odd):
     got = gmv_stream.live_monthly_gmv(spark, src, orders, f"{out}/o", f"{out}/ck", max_files_per_trigger=1)
     want = queries.monthly_gmv(spark, odd).select("order_month", "order_count", "gmv")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_review_files_out_of_name_order(spark, odd):
+    src, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    parts = _split_parquet(f"{odd}/order_reviews.parquet", src, "order_reviews", 3)
+    empty = review_stream.review_stream_dedup(spark, src, f"{out}/t", f"{out}/ck")
+    assert empty.count() == 0
+    for p, tbl in reversed(parts):
+        pq.write_table(tbl, p)
+        got = review_stream.review_stream_dedup(spark, src, f"{out}/t", f"{out}/ck")
+    want = read_tables(spark, odd).first_reviews
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_live_gmv_counts_lines_that_precede_their_order(spark, odd):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    orders = read_tables(spark, odd).order_headers
+    none = gmv_stream.live_monthly_gmv(spark, odd, orders.limit(0), f"{out}/o", f"{out}/ck")
+    assert none.count() == 0
+    got = gmv_stream.live_monthly_gmv(spark, odd, orders, f"{out}/o", f"{out}/ck")
+    want = queries.monthly_gmv(spark, odd).select("order_month", "order_count", "gmv")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stop_before_publishing_leaves_the_old_set(spark, scratch):
+    io.publish_tables(spark, scratch, {"a": spark.range(3)})
+    io.write_table(spark.range(5), f"{scratch}/run=unfinished/a")
+    assert io.read_published(spark, scratch, "a").count() == 3
+    io.publish_tables(spark, scratch, {"a": spark.range(7)})
+    assert io.read_published(spark, scratch, "a").count() == 7
