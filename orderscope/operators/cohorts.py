@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.core import exact_ratio, month_from_label, month_label, month_start
-from orderscope.operators.facts import valid_orders
+from orderscope.operators.facts import order_item_totals, valid_orders
 
 
 def cohort_activity(t) -> DataFrame:
@@ -42,15 +42,42 @@ def cohort_counts(activity: DataFrame, start: str = "2017-01", max_offset: int =
     """
     counts = (activity.filter(F.col("month_offset") <= max_offset)
               .groupBy("cohort_month", "month_offset")
-              .agg(F.countDistinct("customer_unique_id").alias("buyers")))
-    per_cohort = counts.groupBy("cohort_month").agg(
-        F.map_from_entries(F.collect_list(F.struct("month_offset", "buyers"))).alias("cells"))
+              .agg(F.count(F.lit(1)).alias("buyers")))
+    return _filled_grid(counts, "buyers", "bigint", start)
+
+
+def _filled_grid(cells: DataFrame, value: str, kind: str, start: str) -> DataFrame:
+    """Every cohort from ``start`` on with every offset seen in any cohort; empty cells are 0."""
+    per_cohort = cells.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_offset", value))).alias("cells"))
     seen = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("cells")).over(Window.partitionBy()))))
     grid = (per_cohort.select("cohort_month", "cells", seen.alias("offsets"))
             .filter(month_from_label("cohort_month") >= month_from_label(F.lit(start)))
             .select("cohort_month", "cells", F.explode("offsets").alias("month_offset")))
-    buyers = F.coalesce(F.try_element_at("cells", F.col("month_offset")), F.lit(0)).cast("bigint")
-    return grid.select("cohort_month", "month_offset", buyers.alias("buyers")).orderBy("cohort_month", "month_offset")
+    filled = F.coalesce(F.try_element_at("cells", F.col("month_offset")), F.lit(0)).cast(kind)
+    return grid.select("cohort_month", "month_offset", filled.alias(value)).orderBy("cohort_month", "month_offset")
+
+
+def cohort_revenue_retention(t, start: str = "2017-01", max_offset: int = 12) -> DataFrame:
+    """Item revenue of each cohort per month offset, and as a percentage of its first month.
+
+    Has the same cells as :func:`cohort_counts`. Revenue is summed per buyer
+    and month first; a buyer then holds one entry per active month.
+    """
+    spent = (valid_orders(t.order_headers)
+             .join(t.customer_records.select("customer_id", "customer_unique_id"), "customer_id")
+             .join(order_item_totals(t.order_items).select("order_id", "price_sum"), "order_id", "left")
+             .groupBy("customer_unique_id", month_start("order_purchase_timestamp").alias("m"))
+             .agg(F.sum("price_sum").alias("revenue")))
+    months = spent.groupBy("customer_unique_id").agg(
+        F.min("m").alias("c"), F.collect_list(F.struct("m", "revenue")).alias("months"))
+    cells = (months.select("c", F.inline("months"))
+             .groupBy(month_label("c").alias("cohort_month"),
+                      ((F.year("m") - F.year("c")) * 12 + F.month("m") - F.month("c")).cast("int").alias("month_offset"))
+             .agg(F.sum("revenue").alias("revenue")).filter(F.col("month_offset") <= max_offset))
+    base = F.max(F.when(F.col("month_offset") == 0, F.col("revenue"))).over(Window.partitionBy("cohort_month"))
+    return _filled_grid(cells, "revenue", "decimal(20,2)", start).select(
+        "cohort_month", "month_offset", "revenue", exact_ratio("revenue", base, 100).cast("double").alias("revenue_retention_pct"))
 
 
 def cohort_retention(counts: DataFrame) -> DataFrame:
@@ -114,3 +141,22 @@ SELECT (SELECT sum(buyers) FILTER (WHERE month_offset = 0) FROM cc)::BIGINT AS t
        (SELECT avg(rp) FILTER (WHERE month_offset = 1) FROM rr) AS month1_retention,
        (SELECT (1 - sum(buyers) FILTER (WHERE month_offset = 0) / sum(buyers)) * 100 FROM cc)::DOUBLE AS repeat_rate
 """
+
+COHORT_REVENUE_RETENTION_SQL = """
+WITH bought AS (
+  SELECT customer_unique_id AS buyer, date_trunc('month', order_purchase_timestamp) AS m,
+         (SELECT coalesce(sum(price), 0) FROM order_items i WHERE i.order_id = o.order_id) AS price
+  FROM order_headers o JOIN customer_records USING (customer_id)
+  WHERE order_status IN ('delivered', 'shipped') AND order_purchase_timestamp IS NOT NULL),
+placed AS (SELECT *, min(m) OVER (PARTITION BY buyer) AS c FROM bought),
+cells AS (
+  SELECT c, datediff('month', c, m) AS month_offset, sum(price) AS revenue FROM placed
+  WHERE datediff('month', c, m) <= 12 GROUP BY ALL),
+grid AS (
+  SELECT c, month_offset, coalesce(revenue, 0) AS revenue
+  FROM (SELECT DISTINCT c FROM cells WHERE c >= DATE '2017-01-01') CROSS JOIN (SELECT DISTINCT month_offset FROM cells)
+  LEFT JOIN cells USING (c, month_offset))
+SELECT strftime(c, '%Y-%m') AS cohort_month, month_offset::INT AS month_offset, revenue::DECIMAL(20,2) AS revenue,
+       100.0 * revenue::DOUBLE / nullif(max(if(month_offset = 0, revenue, NULL)) OVER (PARTITION BY c), 0)::DOUBLE AS revenue_retention_pct
+FROM grid
+"""

@@ -7,27 +7,40 @@ review analyses measure delay in whole calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.functions.core import (
-    completed_delivery, days_between, delivery_delay, exact_ratio, mean_of, pct,
+    completed_delivery, days_between, delivery_delay, exact_ratio, mean_of, month_label, pct,
     round_half_up,
 )
 
 LOW_SCORE = 3
 
 
-def delivery_sla(t, min_orders: int = 0) -> DataFrame:
-    """Completed deliveries per buyer state: durations, delay and late rate, worst first."""
-    rows = (t.order_headers.filter(completed_delivery())
-            .select("order_id", "customer_id",
-                    days_between("order_delivered_customer_date", "order_purchase_timestamp").alias("d_deliver"),
-                    days_between("order_estimated_delivery_date", "order_purchase_timestamp").alias("d_estimate"),
-                    delivery_delay().alias("d_delay"),
-                    (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"))
-            .join(t.customer_records.select("customer_id", "customer_state"), "customer_id"))
-    g = rows.groupBy("customer_state").agg(
+def late_delivery() -> Column:
+    """Delivered after the estimated time."""
+    return F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+
+
+def scores_per_order(t) -> DataFrame:
+    """Review scores and low scores of each order, from the first record of each review."""
+    scored = t.first_reviews_with("order_id", "review_score").filter(F.col("review_score").isNotNull())
+    return scored.groupBy("order_id").agg(F.count(F.lit(1)).alias("scores"),
+                                          F.count_if(F.col("review_score") <= LOW_SCORE).alias("low_scores"))
+
+
+def _delivery_times(t) -> DataFrame:
+    """Durations in calendar days, delay and lateness of each completed delivery."""
+    return t.order_headers.filter(completed_delivery()).select(
+        "order_id", "customer_id",
+        days_between("order_delivered_customer_date", "order_purchase_timestamp").alias("d_deliver"),
+        days_between("order_estimated_delivery_date", "order_purchase_timestamp").alias("d_estimate"),
+        delivery_delay().alias("d_delay"), late_delivery().alias("late"))
+
+
+def _sla_by(rows: DataFrame, key: str, min_orders: int) -> DataFrame:
+    g = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.sum("d_deliver").alias("s1"), F.count("d_deliver").alias("n1"),
         F.sum("d_estimate").alias("s2"), F.count("d_estimate").alias("n2"),
@@ -35,14 +48,50 @@ def delivery_sla(t, min_orders: int = 0) -> DataFrame:
         F.count_if("late").alias("delayed_orders"),
         F.sum(F.when(F.col("late"), F.col("d_delay")).otherwise(0)).alias("s4"))
     return (g.filter(F.col("delivered_orders") >= min_orders).select(
-        "customer_state", "delivered_orders",
+        key, "delivered_orders",
         mean_of("s1", "n1", 1).alias("avg_delivery_days"),
         mean_of("s2", "n2", 1).alias("avg_estimated_days"),
         mean_of("s3", "n3", 1).alias("avg_delay_days"),
         "delayed_orders",
         pct("delayed_orders", "delivered_orders").alias("delay_rate_pct"),
         mean_of("s4", "delivered_orders", 1).alias("avg_positive_delay_days"))
-        .orderBy(F.desc("delay_rate_pct"), F.asc_nulls_last("customer_state")))
+        .orderBy(F.desc("delay_rate_pct"), F.asc_nulls_last(key)))
+
+
+def delivery_sla(t, min_orders: int = 0) -> DataFrame:
+    """Completed deliveries per buyer state: durations, delay and late rate, worst first."""
+    rows = _delivery_times(t).join(t.customer_records.select("customer_id", "customer_state"), "customer_id")
+    return _sla_by(rows, "customer_state", min_orders)
+
+
+def category_delivery_sla(t, min_orders: int = 0) -> DataFrame:
+    """The same figures per English category. An order counts once in each category it holds."""
+    categories = (t.order_items.select("order_id", "product_id")
+                  .join(t.products.select("product_id", "product_category_name"), "product_id")
+                  .join(t.translation, "product_category_name")
+                  .select("order_id", F.col("product_category_name_english").alias("category")).distinct())
+    return _sla_by(_delivery_times(t).join(categories, "order_id"), "category", min_orders)
+
+
+def monthly_low_rating_rate(t) -> DataFrame:
+    """Low scores, mean delay and late rate of completed deliveries per purchase month.
+
+    Reviews are counted per order before the join, so an order with two
+    reviews adds two scores but one delivery.
+    """
+    rows = (t.order_headers.filter(completed_delivery() & F.col("order_purchase_timestamp").isNotNull())
+            .select("order_id", month_label("order_purchase_timestamp").alias("order_month"),
+                    delivery_delay().alias("delay"), late_delivery().alias("late"))
+            .join(scores_per_order(t), "order_id", "left"))
+    g = rows.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.coalesce(F.sum("scores"), F.lit(0)).alias("review_count"),
+        F.coalesce(F.sum("low_scores"), F.lit(0)).alias("low_reviews"),
+        F.sum("delay").alias("delay"), F.count_if("late").alias("late"))
+    return g.select("order_month", "delivered_orders", "review_count", "low_reviews",
+                    pct("low_reviews", "review_count").alias("low_rating_rate_pct"),
+                    mean_of("delay", "delivered_orders", 1).alias("avg_delay_days"),
+                    pct("late", "delivered_orders").alias("delay_rate_pct")).orderBy("order_month")
 
 
 def category_low_ratings(t, min_rows: int = 50, limit: int | None = 15) -> DataFrame:
@@ -314,3 +363,44 @@ SELECT n,
            AS rate_ratio
 FROM g
 """
+
+CATEGORY_DELIVERY_SLA_SQL = """
+WITH per_order AS (
+  SELECT DISTINCT o.order_id, product_category_name_english AS category,
+         order_delivered_customer_date::DATE - order_purchase_timestamp::DATE AS took,
+         order_estimated_delivery_date::DATE - order_purchase_timestamp::DATE AS promised,
+         order_delivered_customer_date::DATE - order_estimated_delivery_date::DATE AS delay,
+         order_delivered_customer_date > order_estimated_delivery_date AS late
+  FROM order_headers o JOIN order_items USING (order_id) JOIN products p USING (product_id)
+  JOIN category_translation c ON ltrim(c.product_category_name, chr(65279)) = p.product_category_name
+  WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+    AND order_estimated_delivery_date IS NOT NULL)
+SELECT category, count(*)::BIGINT AS delivered_orders, round(avg(took), 1) AS avg_delivery_days,
+       round(avg(promised), 1) AS avg_estimated_days, round(avg(delay), 1) AS avg_delay_days,
+       count_if(late)::BIGINT AS delayed_orders, round(100 * avg(late::INT), 2) AS delay_rate_pct,
+       round(avg(if(late, delay, 0)), 1) AS avg_positive_delay_days
+FROM per_order GROUP BY category
+"""
+
+MONTHLY_LOW_RATING_RATE_SQL = """
+WITH first_reviews AS (
+  SELECT order_id, review_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY pos) AS k
+    FROM (SELECT *, row_number() OVER () AS pos FROM order_reviews)) WHERE k = 1 AND review_score IS NOT NULL),
+done AS (
+  SELECT order_id, strftime(order_purchase_timestamp, '%Y-%m') AS order_month,
+         order_delivered_customer_date::DATE - order_estimated_delivery_date::DATE AS delay,
+         order_delivered_customer_date > order_estimated_delivery_date AS late
+  FROM order_headers WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+    AND order_estimated_delivery_date IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+scored AS (
+  SELECT order_month, count(*) AS n, count_if(review_score <= 3) AS low
+  FROM done JOIN first_reviews USING (order_id) GROUP BY 1),
+delays AS (
+  SELECT order_month, count(*) AS n, round(avg(delay), 1) AS delay, round(100 * avg(late::INT), 2) AS late
+  FROM done GROUP BY 1)
+SELECT d.order_month, d.n::BIGINT AS delivered_orders, coalesce(s.n, 0)::BIGINT AS review_count,
+       coalesce(low, 0)::BIGINT AS low_reviews, round(100.0 * low / s.n, 2)::DOUBLE AS low_rating_rate_pct,
+       delay AS avg_delay_days, late AS delay_rate_pct
+FROM delays d LEFT JOIN scored s USING (order_month)
+"""

@@ -110,3 +110,32 @@ SELECT payment_count_per_order, count(*)::BIGINT AS order_count
 FROM (SELECT order_id, count(*)::BIGINT AS payment_count_per_order FROM order_payments GROUP BY order_id)
 GROUP BY payment_count_per_order ORDER BY payment_count_per_order
 """
+
+
+def payment_reconciliation(t) -> DataFrame:
+    """Orders whose payments differ from the price and freight of their items, with both totals.
+
+    Each side is summed per order first, so several lines and several
+    payments do not multiply each other. A missing side counts as 0.
+    """
+    zero = F.lit(0).cast("decimal(20,2)")
+    charged = t.order_items.groupBy("order_id").agg(
+        (F.coalesce(F.sum("price"), zero) + F.coalesce(F.sum("freight_value"), zero)).alias("charged"))
+    paid = t.order_payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    both = charged.join(paid, "order_id", "full").select(
+        "order_id", F.coalesce("charged", zero).cast("decimal(20,2)").alias("charged"),
+        F.coalesce("paid", zero).cast("decimal(20,2)").alias("paid"))
+    return (both.filter("paid != charged").join(t.order_headers.select("order_id", "order_status"), "order_id", "left")
+            .select("order_id", "order_status", "charged", "paid",
+                    (F.col("paid") - F.col("charged")).cast("decimal(20,2)").alias("difference")))
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH amounts AS (
+  SELECT order_id, coalesce(price, 0) + coalesce(freight_value, 0) AS charged, 0 AS paid FROM order_items
+  UNION ALL SELECT order_id, 0, coalesce(payment_value, 0) FROM order_payments)
+SELECT order_id, any_value(order_status) AS order_status, sum(charged)::DECIMAL(20,2) AS charged,
+       sum(paid)::DECIMAL(20,2) AS paid, (sum(paid) - sum(charged))::DECIMAL(20,2) AS difference
+FROM amounts LEFT JOIN (SELECT order_id, order_status FROM order_headers) USING (order_id)
+GROUP BY order_id HAVING sum(paid) <> sum(charged)
+"""

@@ -25,7 +25,7 @@ def buyer_rfm(t, as_of: date | datetime | str | None = None) -> DataFrame:
             .join(t.customer_records.select("customer_id", "customer_unique_id"), "customer_id"))
     g = rows.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last"),
-        F.countDistinct("order_id").alias("frequency"),
+        F.count("order_id").alias("frequency"),
         F.sum("price_sum").alias("monetary"))
     return g.select(F.col("customer_unique_id").alias("customer_id"),
                     days_between(anchor, "last").cast("int").alias("recency"),

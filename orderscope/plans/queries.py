@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from orderscope.operators import (
     cohorts, delivery, experiments, explore, forecast, funnel, keywords, quality, revenue, rfm, segments,
+    sellers,
 )
+from orderscope.sources import io
 from orderscope.sources.tables import read_tables
 
 
@@ -297,12 +299,17 @@ def standardized_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return segments.standardize(rfm.buyer_rfm(read_tables(spark, folder)))
 
 
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardised values over a stored copy of the buyers, which clustering reads many times."""
+    return segments.standardize(io.stored(rfm.buyer_rfm(read_tables(spark, folder))))
+
+
 def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.kmeans_elbow(standardized_rfm(spark, folder))
+    return segments.kmeans_elbow(_features(spark, folder))
 
 
 def _segmented(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.segment(standardized_rfm(spark, folder))
+    return segments.segment(_features(spark, folder))
 
 
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,3 +404,29 @@ def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_category_keys(spark: SparkSession, folder: str) -> DataFrame:
     return read_tables(spark, folder).translation
+
+
+# Sellers, routes and reconciliation
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return sellers.seller_scorecard(read_tables(spark, folder))
+
+
+def freight_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return sellers.freight_by_route(read_tables(spark, folder))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.payment_reconciliation(read_tables(spark, folder))
+
+
+def category_delivery_sla(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.category_delivery_sla(read_tables(spark, folder))
+
+
+def monthly_low_rating_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.monthly_low_rating_rate(read_tables(spark, folder))
+
+
+def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_revenue_retention(read_tables(spark, folder))
