@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,8 +167,9 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def predict(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    """Add ``lang_pred`` and ``score`` to batches whose first column is ``text``; the text is dropped."""
+def predict(batches: Iterator[pa.RecordBatch], model: PieceModel, keep_text: bool) -> Iterator[pa.RecordBatch]:
+    """Add ``lang_pred`` and ``score`` to batches whose first column is ``text``."""
+    first = 0 if keep_text else 1
     for batch in batches:
         texts = batch.column(0)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
@@ -185,14 +187,13 @@ def predict(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa
             best[i:j] = np.where(words > 0, share.argmax(axis=1), -1)
             score[i:j] = np.where(words > 0, share.max(axis=1), 0)
         # Bytes of other scripts and of symbols look alike; texts without a-z are looked at again.
-        data, offsets = flat_bytes(texts)
-        latin = np.concatenate(([0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122))))
-        for r in np.flatnonzero((best >= 0) & (latin[offsets[1:]] == latin[offsets[:-1]])):
+        latin = pc.match_substring_regex(texts, "[A-Za-z]").fill_null(False).to_numpy(zero_copy_only=False)
+        for r in np.flatnonzero((best >= 0) & ~latin):
             if not has_letter(texts[int(r)].as_py()):
                 best[r], score[r] = -1, 0
         names = np.array([*model.languages, UNDETERMINED], object)
-        yield pa.record_batch([*batch.columns[1:], pa.array(names[best], pa.string()), pa.array(score)],
-                              names=[*batch.schema.names[1:], "lang_pred", "score"])
+        yield pa.record_batch([*batch.columns[first:], pa.array(names[best], pa.string()), pa.array(score)],
+                              names=[*batch.schema.names[first:], "lang_pred", "score"])
 
 
 def fit_languages(labelled: DataFrame, vocabulary: str, sample_bytes: int = 2 << 20, rounds: int = 3) -> PieceModel | None:
@@ -221,8 +222,8 @@ def fit_languages(labelled: DataFrame, vocabulary: str, sample_bytes: int = 2 <<
     return model
 
 
-def identify_language(docs: DataFrame, learn_from: Column, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` in place of ``text``.
+def identify_language(docs: DataFrame, learn_from: Column, vocabulary: str | None = None, keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` in place of ``text``, or beside it with ``keep_text``.
 
     Learns from rows where ``learn_from`` holds and ``lang`` is not null, and
     predicts from the text alone. A null text, or one without letters, gets
@@ -232,12 +233,13 @@ def identify_language(docs: DataFrame, learn_from: Column, vocabulary: str | Non
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     model = fit_languages(docs.where(learn_from).select(F.col("text").cast("string"), F.col("lang").cast("string")), path)
-    rest = docs.drop("text", "lang_pred", "score")
+    text, others = F.col("text").cast("string").alias("text"), docs.drop("text", "lang_pred", "score").columns
+    rest = docs.select(*([text] if keep_text else []), *others)
     if model is None:
         return rest.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     model = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([*rest.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.select(F.col("text").cast("string"), *rest.columns).mapInArrow(lambda b: predict(b, model.value), schema)
+    return docs.select(text, *others).mapInArrow(lambda b: predict(b, model.value, keep_text), schema)
 
 
 def held_out() -> Column:
