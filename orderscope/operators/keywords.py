@@ -8,7 +8,7 @@ thousands of characters long, and every message is read in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,34 @@ def tag_review_keywords(t) -> DataFrame:
     return match_keywords(reviews, t.faq_keywords, "review_comment_message", ["review_id"])
 
 
+def read_keywords(spark: SparkSession, path: str) -> DataFrame:
+    """Keyword answers from a file with one JSON object of ``keyword: answer`` pairs, tried in the object's order.
+
+    A keyword that occurs twice keeps its first place and its last answer.
+    """
+    pairs = (spark.read.text(path, wholetext=True)
+             .select(F.posexplode(F.map_entries(F.from_json("value", "map<string,string>"))).alias("place", "pair")))
+    kept = pairs.groupBy(F.col("pair.key").alias("keyword")).agg(
+        F.min("place").alias("place"), F.max_by("pair.value", "place").alias("answer"))
+    return kept.select(F.row_number().over(Window.orderBy("place")).alias("priority"), "keyword", "answer")
+
+
+def answer_reviews(t, keywords: DataFrame, default: str) -> DataFrame:
+    """``(review_id, keyword, answer)`` of every first review record with a message; ``default`` where nothing matches."""
+    reviews = t.first_reviews_with("review_id", "review_comment_message").where("review_comment_message is not null")
+    return match_keywords(reviews, keywords, "review_comment_message", ["review_id"]).withColumn(
+        "answer", F.when(F.col("keyword").isNull(), default).otherwise(F.col("answer")))
+
+
+def answer_usage(answers: DataFrame, keywords: DataFrame, default: str) -> DataFrame:
+    """Messages that each keyword answered, in matching order; the default answer comes last, without a keyword."""
+    served = answers.groupBy(F.col("keyword").alias("served")).agg(F.count("*").alias("n"))
+    last = keywords.agg((F.count("*") + 1).cast("int").alias("priority"), F.lit(None).cast("string").alias("keyword"),
+                        F.lit(default).alias("answer"))
+    return (keywords.union(last).join(served, F.col("keyword").eqNullSafe(F.col("served")), "left")
+            .select(F.col("priority").alias("position"), "keyword", "answer", F.coalesce("n", F.lit(0)).alias("messages")))
+
+
 TAG_REVIEW_KEYWORDS_SQL = """
 WITH r AS (
   SELECT review_id, review_comment_message AS msg FROM (

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.operators import experiments, forecast, revenue, rfm, segments
+from orderscope.operators import experiments, forecast, keywords, revenue, rfm, segments
 from orderscope.operators.delivery import delivery_sla
 from orderscope.plans.queries import FORECAST_KEYS, FORECAST_MIN_ORDERS
 from orderscope.sources import io
@@ -116,6 +116,19 @@ def quasi_experiment_job(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.experiment_summary(stored)
 
 
+# Answers to reviews
+
+DEFAULT_ANSWER = "Sorry, I cannot answer that yet."
+
+
+def answer_reviews(spark: SparkSession, folder: str, keyword_file: str, default: str = DEFAULT_ANSWER) -> DataFrame:
+    """Store the answer to every review message and report how many messages each answer serves."""
+    rules = keywords.read_keywords(spark, keyword_file)
+    target = io.join_path(job_dir(spark, "review_answers", folder), "answers")
+    io.write_table(keywords.answer_reviews(read_tables(spark, folder), rules, default), target)
+    return keywords.answer_usage(spark.read.parquet(target), rules, default)
+
+
 # Forecasting
 
 def gmv_forecast_job(spark: SparkSession, folder: str, keys: tuple[str, ...] = FORECAST_KEYS,

@@ -245,6 +245,11 @@ def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.group_sizes(_experiment_table(read_tables(spark, folder)))
 
 
+def quasi_experiment_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole quasi-experiment for each buyer state, so that where buyers live does not pass for an effect."""
+    return experiments.experiment_summary(_experiment_table(read_tables(spark, folder)), by=("customer_state",))
+
+
 def arm_balance_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.arm_balance_numeric(_experiment_table(read_tables(spark, folder)))
 

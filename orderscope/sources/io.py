@@ -68,19 +68,24 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+# Holds the text of a CSV record that does not fit its table; NULL for a good record.
+REJECTED = "_rejected"
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw CSV table: header row, comma-separated, double-quoted fields.
+    """Read raw CSV files of one table: header row, comma-separated, double-quoted fields.
 
-    Columns bind by position to the declared schema; empty fields become
-    NULL before typing. Review files hold quoted free text with CRLF line
-    breaks, so they are read in multi-line mode.
+    Columns bind by position to the declared schema and empty fields are NULL.
+    A record with a wrong number of fields, or with a value that is not of its
+    column's type, comes back whole in ``_rejected``. Quoted values keep their
+    line breaks, so a file is read by one task; large tables come as many files.
+    Records end in LF, those of review files in CRLF.
     """
-    reader = (spark.read.schema(SCHEMAS[table]).option("header", True).option("quote", '"')
-              .option("escape", '"').option("mode", "PERMISSIVE")
-              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
-    if table == "order_reviews":
-        reader = reader.option("multiLine", True)
-    return reader.csv(path)
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField(REJECTED, T.StringType())])
+    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("lineSep", "\r\n" if table == "order_reviews" else "\n")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", REJECTED)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

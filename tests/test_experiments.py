@@ -128,3 +128,14 @@ def test_assign_arms_stable_and_balanced(spark, sf001):
     nt = sum(1 for v in a.values() if v == "treatment")
     assert abs(nt - n * 0.5) <= 4 * math.sqrt(n * 0.25)
     assert sum(1 for k in a if a[k] != c[k]) > n * 0.3
+
+
+def test_summary_of_each_segment_equals_that_of_its_buyers_alone(spark):
+    rows = [(s, g, i % 3 == 0, 10.0 * i) for s, groups in {"SP": ["treatment", "control", None], "RJ": ["treatment"], None: [None]}.items()
+            for g in groups for i in range(9)]
+    df = spark.createDataFrame(rows, "customer_state string, experiment_group string, has_repeat boolean, repeat_gmv double")
+    got = {r.customer_state: tuple(r)[1:] for r in experiments.experiment_summary(df, by=("customer_state",)).collect()}
+    for state in ("SP", "RJ", None):
+        alone = df.where(F.col("customer_state").eqNullSafe(F.lit(state)))
+        assert got[state] == tuple(experiments.experiment_summary(alone).first())
+    assert got["SP"][:3] == (9, 9, 9) and got["RJ"][4:11] == (None,) * 7 and got[None][:3] == (0, 0, 9)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderscope.operators import experiments
 from orderscope.plans import jobs, queries
-from orderscope.sources import cleaning, io
+from orderscope.sources import cleaning, csv_import, io
 from orderscope.sources.tables import MARKETPLACE_TABLES, read_tables
 from orderscope.streaming import gmv as gmv_stream
 from orderscope.streaming import reviews as review_stream
@@ -46,7 +46,7 @@ def test_csv_round_trip(spark, scratch):
         f.write('r1,o2,1,,dup,2018-01-03 00:00:00,2018-01-04 10:00:00\r\n')
     df = io.read_csv(spark, path, "order_reviews")
     rows = df.collect()
-    assert len(rows) == 2 and rows[0].review_comment_message == 'ok, "great"\nsecond line'
+    assert len(rows) == 2 and rows[0].review_comment_message == 'ok, "great"\r\nsecond line'
     assert rows[0].review_answer_timestamp is None
     cpath = os.path.join(scratch, "customers.csv")
     with open(cpath, "w") as f:
@@ -160,3 +160,40 @@ def test_stop_before_publishing_leaves_the_old_set(spark, scratch):
     assert io.read_published(spark, scratch, "a").count() == 3
     io.publish_tables(spark, scratch, {"a": spark.range(7)})
     assert io.read_published(spark, scratch, "a").count() == 7
+
+
+def _write_lines(path, lines, end="\n"):
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        f.write("".join(line + end for line in lines))
+    return path
+
+
+def test_csv_import_sets_malformed_records_aside_and_appends(spark, scratch):
+    # Made-up files for the test, with deliberately malformed records.
+    head = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
+    pay = _write_lines(f"{scratch}/pay.csv", [head, '"o1","1","card, ""gold""\nplus","2","10.50"', '"o2","1","voucher","1","n/a"', '"o3","1"'])
+    head = ("review_id,order_id,review_score,review_comment_title,review_comment_message,"
+            "review_creation_date,review_answer_timestamp")
+    day = '"2018-01-02 00:00:00",'
+    one = _write_lines(f"{scratch}/one.csv", [head, f'"r1","o1","5",,"a\r\nb",{day}', f'"r1","o2","1",,"later",{day}'], "\r\n")
+    two = _write_lines(f"{scratch}/two.csv", [head, f'"r1","o3","2",,,{day}', f'"r2","o3","2",,,{day}'], "\r\n")
+    target = f"{scratch}/tables"
+    got = csv_import.import_csv(spark, {"order_payments": pay, "order_reviews": one}, target)
+    assert sorted(map(tuple, got.collect())) == [("order_payments", 3, 1, 2, 0), ("order_reviews", 2, 1, 0, 1)]
+    assert spark.read.parquet(f"{target}/order_payments").first().payment_type == 'card, "gold"\nplus'
+    bad = {r.record: r.reason for r in csv_import.rejected_records(spark, target).collect()}
+    assert bad == {'"o2","1","voucher","1","n/a"': "value of another type", '"o3","1"': "wrong number of fields"}
+    for _ in range(2):  # a repeated import changes nothing
+        got = csv_import.import_csv(spark, {"order_reviews": two}, target, batch=1)
+        assert [tuple(r) for r in got.collect()] == [("order_reviews", 2, 1, 0, 1)]
+        rows = {r.review_id: (r.order_id, r.review_comment_message) for r in spark.read.parquet(f"{target}/order_reviews").collect()}
+        assert rows == {"r1": ("o1", "a\r\nb"), "r2": ("o3", None)}
+
+
+def test_answers_follow_the_order_of_the_json_object(spark, odd, scratch):
+    path = _write_lines(f"{scratch}/answers.json", ['{"e": "first", "never found": "\u00e9 \\"x\\"", "a": "second", "e": "last"}'])
+    got = jobs.answer_reviews(spark, odd, path, default="none").orderBy("position").collect()
+    assert [(r.position, r.keyword, r.answer) for r in got] == [(1, "e", "last"), (2, "never found", '\u00e9 "x"'), (3, "a", "second"), (4, None, "none")]
+    texts = [r[0] for r in read_tables(spark, odd).first_reviews.select("review_comment_message").collect() if r[0] is not None]
+    e, a = sum("e" in x for x in texts), sum("a" in x and "e" not in x for x in texts)
+    assert [r.messages for r in got] == [e, 0, a, len(texts) - e - a]
