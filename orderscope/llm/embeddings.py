@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings with a robustly pruned neighbour graph.
+"""Near-duplicate embeddings by an exact range search over cells of vectors.
 
-Vectors are dealt to overlapping clusters around sampled pivots. Every cluster
-builds a graph of pruned nearest neighbours; the adjacency lists of a vector
-from all its clusters are united. A greedy search from the cluster's medoid
-finds each vector's neighbourhood and widens while it meets vectors in range,
-and each link is verified with its exact cosine.
+Every vector is at home in the cell of its nearest pivot, and large cells are
+divided into blocks. The distance to the border between two cells tells which
+other blocks can hold a vector in range. Two blocks meet in one task with only
+those rows that can have a partner in the other one, and all their cosines are
+computed, so every link is found and counted once.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm.components import connected_components, local_components
-from orderscope.llm.repeats import spread
+from orderscope.llm.flat import mix
 from orderscope.plans.jobs import shared_root
 
-DEGREE, CANDIDATES, ALPHA = 24, 64, 1.2
-
 
 def unit_rows(column: pa.Array) -> np.ndarray:
     """Equally long vectors as unit rows in double precision."""
@@ -30,124 +28,52 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def nearest(rows: np.ndarray, k: int, block: int = 1024) -> np.ndarray:
-    """Indices of the ``k`` most similar other rows of each row, most similar first."""
-    out = np.empty((len(rows), k), np.int64)
-    for i in range(0, len(rows), block):
-        near = rows[i:i + block] @ rows.T
-        near[np.arange(len(near)), np.arange(i, i + len(near))] = -2
-        top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        out[i:i + block] = np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), axis=1), 1)
-    return out
-
-
-def robust_prune(rows: np.ndarray, near: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA) -> list[np.ndarray]:
-    """Keep neighbours in order of similarity, except those much closer to one already kept."""
-    kept = [[] for _ in rows]
-    for i in range(0, len(rows), 512):
-        some = near[i:i + 512]
-        vectors = rows[some]
-        own = 1 - np.einsum("nkd,nd->nk", vectors, rows[i:i + 512])
-        alive = np.ones(some.shape, bool)
-        for _ in range(min(degree, near.shape[1])):
-            pick = alive.argmax(axis=1)
-            open_rows = np.flatnonzero(alive[np.arange(len(some)), pick])
-            if not len(open_rows):
-                break
-            for r in open_rows:
-                kept[i + r].append(some[r, pick[r]])
-            chosen = vectors[open_rows, pick[open_rows]]
-            apart = 1 - np.einsum("nkd,nd->nk", vectors[open_rows], chosen)
-            alive[open_rows] &= alpha * alpha * apart > own[open_rows]
-            alive[open_rows, pick[open_rows]] = False
-    return [np.array(k, np.int64) for k in kept]
-
-
-def range_search(rows: np.ndarray, lists: list[np.ndarray], queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, row) pairs with a cosine of at least ``least`` that a search of the graph finds.
-
-    Walks from the medoid to ever closer rows. From where the walk ends, and
-    from the query's own entry, it visits the neighbours of every row in range
-    until no new one turns up.
+def reachable(rows: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each unit row, and which cells can hold a vector with a cosine of at least ``least`` to it.
+
+    A vector in range lies within ``sqrt(2 - 2 * least)`` of the row, so its
+    inner products with two pivots differ from the row's by at most that
+    distance times the distance between the pivots.
     """
-    start = int((rows @ rows.mean(axis=0)).argmax())
-    # The walk looks at a few neighbours of each row, the widening search at all of them.
-    width, n = max(1, min(CANDIDATES, max(map(len, lists)))), len(rows)
-    graph = np.repeat(np.arange(n)[:, None], width, axis=1)
-    for i, own in enumerate(lists):
-        graph[i, :len(own[:width])] = own[:width]
-    degree = np.array([len(own) for own in lists])
-    begin, flat = np.cumsum(degree) - degree, np.concatenate(lists)
-    found = []
-    for i in range(0, len(queries), 64):
-        q = queries[i:i + 64]
-        at, best = np.full(len(q), start), rows[q] @ rows[start]
-        while True:
-            near = np.einsum("qwd,qd->qw", rows[graph[at]], rows[q])
-            pick = near.argmax(axis=1)
-            value = near[np.arange(len(q)), pick]
-            closer = value > best + 1e-12
-            if not closer.any():
-                break
-            at, best = np.where(closer, graph[at, pick], at), np.where(closer, value, best)
-        fresh = np.unique(np.concatenate((np.arange(len(q)) * n + at, np.arange(len(q)) * n + q)))
-        seen = np.zeros(len(q) * n, bool)
-        seen[fresh] = True
-        while len(fresh):
-            more = []
-            for k in range(0, len(fresh), 8192):
-                who, node = fresh[k:k + 8192] // n, fresh[k:k + 8192] % n
-                inside = np.einsum("nd,nd->n", rows[node], rows[q[who]]) >= least
-                who, node = who[inside], node[inside]
-                found.append(np.stack((q[who], node)))
-                reached = np.repeat(who * n, degree[node]) + flat[spread(begin[node], degree[node])]
-                reached = np.unique(reached[~seen[reached]])
-                seen[reached] = True
-                more.append(reached)
-            fresh = np.concatenate(more)
-    pairs = np.concatenate(found, axis=1)
-    return pairs[0][pairs[0] != pairs[1]], pairs[1][pairs[0] != pairs[1]]
-
-
-def build_lists(table: pa.Table) -> pa.Table:
-    """Pruned neighbour lists of one cluster, in both directions."""
-    ids = table.column("id").to_numpy()
-    if len(ids) < 2:
-        return pa.table({"id": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-    rows = unit_rows(table.column("embedding").combine_chunks())
-    lists = robust_prune(rows, nearest(rows, min(CANDIDATES, len(ids) - 1)))
-    one, two = np.repeat(np.arange(len(ids)), [len(k) for k in lists]), np.concatenate(lists)
-    return pa.table({"id": ids[np.concatenate((one, two))], "other": ids[np.concatenate((two, one))]})
-
-
-def search_cluster(table: pa.Table, least: float) -> pa.Table:
-    """For the vectors at home in a cluster: links to other vectors, counting copies, and one link per group."""
-    ids, copies, home = (table.column(c).to_numpy() for c in ("id", "copies", "home"))
-    order = np.argsort(ids)
-    ids, copies, home = ids[order], copies[order], home[order]
-    rows = unit_rows(table.column("embedding").combine_chunks())[order]
-    others = table.column("others").to_pylist()
-    lists = []
-    for i in order:
-        near = np.array(others[i] or [], np.int64)
-        place = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-        lists.append(place[ids[place] == near])
-    one, two = range_search(rows, lists, np.flatnonzero(home), least)
-    links = np.bincount(one, copies[two], len(ids)).astype(np.int64)
-    group = local_components(len(ids), one, two)
-    return pa.table({"id": ids, "links": np.where(home, links, 0), "joined": ids[group]})
-
-
-def embedding_groups(vectors: DataFrame, least: float = 0.98, cluster_rows: int = 1000, overlap: int = 3,
-                     most_pivots: int = 8192) -> DataFrame:
+    near = rows @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+    radius = np.sqrt(max(2 - 2 * least, 0))
+    return home, near[np.arange(len(rows)), home][:, None] - near <= radius * apart + 1e-7
+
+
+def link_blocks(table: pa.Table, least: float, some: int = 512) -> pa.Table:
+    """Links between the rows of two blocks, or inside one: their number for each row, counting copies, and its group."""
+    ids, copies, own = (table.column(c).to_numpy() for c in ("id", "copies", "own"))
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    rows = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(len(ids), -1)
+    order = np.argsort(ids, kind="stable")
+    ids, copies, own, rows = ids[order], copies[order].astype(np.float64), own[order], rows[order]
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    links, labels = np.zeros(len(ids)), np.arange(len(ids))
+    for i in range(0, len(left), some):
+        part = left[i:i + some]
+        near = rows[part] @ rows[right].T >= least
+        if low == high:
+            near[np.arange(len(part)), np.arange(i, i + len(part))] = False
+        else:
+            links[right] += copies[part] @ near
+        links[part] += near @ copies[right]
+        one, two = np.nonzero(near & (labels[part][:, None] != labels[right]))
+        labels = local_components(len(ids), part[one], right[two], labels)
+    linked = links > 0
+    return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "joined": ids[labels[linked]]})
+
+
+def embedding_groups(vectors: DataFrame, least: float = 0.98, cluster_rows: int = 1000, most_pivots: int = 8192) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding, label)``.
 
     Vectors link when their labels are equal and their cosine is at least
     ``least``. Vectors that are null, empty or zero, or hold null or non-finite
     numbers, and rows without a label, link with nothing. Exact copies are
-    searched once and counted in full. Every vector is indexed in its
-    ``overlap`` nearest clusters and searched for in the nearest one. The
-    pivots are a sample of at most about ``most_pivots`` vectors.
+    searched once and counted in full. The pivots are a sample of one in
+    ``cluster_rows`` vectors, at most about ``most_pivots``; cells above twice
+    ``cluster_rows`` are divided.
     """
     spark: SparkSession = vectors.sparkSession
     shared_root(spark)
@@ -166,30 +92,51 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, cluster_rows: int
         pivots.setdefault(r.space, []).append(r.embedding)
     shared = spark.sparkContext.broadcast({k: unit_rows(pa.array(v)) for k, v in pivots.items()})
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+        """(space, rows, unit vectors, home cells, cells in reach) of a few rows of one space at a time."""
         for batch in batches:
             table = pa.Table.from_batches([batch])
             spaces = np.array(table.column("space").to_pylist(), object)
             for space in sorted(set(spaces)):
-                part = table.take(np.flatnonzero(spaces == space))
-                centres = shared.value.get(space)
-                near = np.zeros((part.num_rows, 1), np.int64)
-                if centres is not None and len(centres) > 1:
-                    near = np.argsort(-(unit_rows(part.column("embedding").combine_chunks()) @ centres.T), axis=1)[:, :overlap]
-                for k in range(near.shape[1]):
-                    columns = {c: part.column(c) for c in ("id", "copies", "embedding")}
-                    yield from pa.table({"cluster": pa.array([f"{space} {c}" for c in near[:, k]], pa.string()),
-                                         "home": pa.array(np.full(part.num_rows, k == 0)), **columns}).to_batches()
-
-    dealt = firsts.mapInArrow(assign, "cluster string, home boolean, id long, copies long, embedding array<double>")
-    lists = (dealt.groupBy("cluster").applyInArrow(build_lists, "id long, other long")
-             .groupBy("id").agg(F.collect_set("other").alias("others")))
-    found = (dealt.join(lists, "id", "left").groupBy("cluster")
-             .applyInArrow(lambda t: search_cluster(t, least), "id long, links long, joined long").checkpoint())
+                every = np.flatnonzero(spaces == space)
+                for i in range(0, len(every), 256):
+                    part = table.take(every[i:i + 256])
+                    rows = unit_rows(part.column("embedding").combine_chunks())
+                    yield space, part, rows, *reachable(rows, shared.value.get(space, rows[:1] * 0), least)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for space, part, _, home, _ in homes(batches):
+            yield pa.record_batch({"space": pa.array([space] * len(home), pa.string()), "cell": home})
+
+    large = (firsts.mapInArrow(measure, "space string, cell long").groupBy("space", "cell").count()
+             .where(F.col("count") > 2 * cluster_rows).collect())
+    sizes: dict[str, dict[int, int]] = {}
+    for r in large:
+        sizes.setdefault(r.space, {})[r.cell] = -(-r["count"] // (2 * cluster_rows))
+    divided = spark.sparkContext.broadcast(sizes)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for space, part, rows, home, reach in homes(batches):
+            blocks = np.ones(reach.shape[1], np.int64)
+            for cell, n in divided.value.get(space, {}).items():
+                blocks[cell] = n
+            ids = part.column("id").to_numpy()
+            nth = (mix(ids.astype(np.uint64)) % blocks[home].astype(np.uint64)).astype(np.int64)
+            own = (np.cumsum(blocks) - blocks)[home] + nth
+            who, other = np.nonzero(np.repeat(reach, blocks, axis=1))
+            units, copies = np.array([r.tobytes() for r in rows], object), part.column("copies").to_numpy()
+            for i in range(0, len(who), 8192):
+                w, o = who[i:i + 8192], other[i:i + 8192]
+                yield pa.record_batch({
+                    "space": pa.array([space] * len(w), pa.string()), "low": np.minimum(own[w], o), "high": np.maximum(own[w], o),
+                    "own": own[w], "id": ids[w], "copies": copies[w], "unit": pa.array(units[w], pa.binary())})
+
+    found = (firsts.mapInArrow(deal, "space string, low long, high long, own long, id long, copies long, unit binary")
+             .groupBy("space", "low", "high").applyInArrow(lambda t: link_blocks(t, least), "id long, links long, joined long").checkpoint())
     groups = connected_components(found, "id", "joined")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = (firsts.join(links, "id", "left").join(groups, firsts.id == groups.node, "left")
-             .select("space", "embedding", (F.col("links") + F.col("copies") - 1).alias("links"),
+             .select("space", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                      F.coalesce("component", "id").alias("component")))
     return rows.join(named, ["space", "embedding"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
