@@ -8,21 +8,25 @@ overlap the one of higher priority, then the longer one, stays.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm.spans import match_spans
 
-# Licence families: label, keyword every mention contains, SPDX ids, names as a regular expression.
+# Licence families: label, keyword that every name contains, SPDX ids, names as a regular expression.
+# All ids of a row begin alike. A family whose names have no word in common takes several rows.
 FAMILIES = [
-    ("mit", "mit", r"mit(?:-0)?", r"(?:the )?(?:mit|expat|x11)"),
+    ("mit", "mit", r"mit(?:-0)?", r"(?:the )?mit"),
+    ("mit", "expat", r"expat", r"(?:the )?expat"),
+    ("mit", "x11", r"x11", r"(?:the )?x11"),
     ("apache", "apache", r"apache-[12]\.[01]", r"(?:the )?apache(?: software)?"),
     ("gpl", "g", r"gpl-[123]\.0(?:-only|-or-later|\+)?", r"(?:the )?(?:gnu )?(?:gpl|general public)(?: ?v?[123])?"),
     ("lgpl", "l", r"lgpl-[23]\.[01](?:-only|-or-later|\+)?", r"(?:the )?(?:gnu )?(?:lgpl|(?:lesser|library) general public)"),
     ("agpl", "a", r"agpl-[13]\.0(?:-only|-or-later|\+)?", r"(?:the )?(?:gnu )?(?:agpl|affero general public)"),
     ("gfdl", "documentation", r"gfdl-1\.[123](?:-only|-or-later)?", r"(?:the )?(?:gnu )?free documentation"),
-    ("bsd", "bsd", r"bsd-[0-4]-clause[a-z-]*", r"(?:the )?(?:[0234]-clause |new |revised |simplified |modified )?bsd(?: [234]-clause)?"),
+    ("bsd", "bsd", r"bsd-[0-4]-clause(?!-edl)[a-z-]*", r"(?:the )?(?:[0234]-clause |new |revised |simplified |modified )?bsd(?: [234]-clause)?"),
     ("isc", "isc", r"isc", r"(?:the )?isc"),
     ("mpl", "mozilla", r"mpl-[12]\.[01][a-z-]*", r"(?:the )?mozilla public"),
     ("epl", "eclipse", r"epl-[12]\.0", r"(?:the )?eclipse public"),
@@ -36,8 +40,9 @@ FAMILIES = [
     ("libpng", "libpng", r"libpng(?:-2\.0)?", r"(?:the )?libpng"),
     ("boost", "boost", r"bsl-1\.0", r"(?:the )?boost software"),
     ("unlicense", "unlicense", r"unlicense", r"(?:the )?unlicense"),
-    ("wtfpl", "want", r"wtfpl", r"do what the [a-z*]+ you want to public"),
-    ("psf", "python", r"psf-2\.0|python-2\.0[.0-9]*", r"(?:the )?(?:psf|python(?: software foundation)?)"),
+    ("wtfpl", "want", r"wtfpl", r"(?:the )?do what the [a-z*]+ you want to public"),
+    ("psf", "psf", r"psf-2\.0", r"(?:the )?psf"),
+    ("psf", "python", r"python-2\.0[.0-9]*", r"(?:the )?python(?: software foundation)?"),
     ("php", "php", r"php-3\.0[1]?", r"(?:the )?php"),
     ("ruby", "ruby", r"ruby", r"(?:the )?ruby"),
     ("openssl", "openssl", r"openssl", r"(?:the )?openssl"),
@@ -49,13 +54,13 @@ FAMILIES = [
     ("osl", "open software", r"osl-[123]\.[01]", r"(?:the )?open software"),
     ("afl", "academic", r"afl-[123]\.[012]", r"(?:the )?academic free"),
     ("ecl", "educational", r"ecl-[12]\.0", r"(?:the )?educational community"),
-    ("ncsa", "illinois", r"ncsa", r"(?:the )?(?:university of illinois/)?ncsa"),
+    ("ncsa", "ncsa", r"ncsa", r"(?:the )?(?:university of illinois/)?ncsa"),
     ("upl", "universal", r"upl-1\.0", r"(?:the )?universal permissive"),
     ("blueoak", "blue oak", r"blueoak-1\.0\.0", r"(?:the )?blue oak model"),
     ("odbl", "database", r"odbl-1\.0", r"(?:the )?open (?:data commons open )?database"),
     ("odc-by", "open data commons", r"odc-by-1\.0", r"(?:the )?open data commons attribution"),
     ("cc0", "cc0", r"cc0-1\.0", r"(?:the )?(?:creative commons )?cc0(?: 1\.0)?(?: universal)?"),
-    ("cc-by", "cc", r"cc-by-[1-4]\.[05]", r"(?:the )?(?:creative commons |cc[ -])?cc?[ -]?by(?! ?-?(?:nc|nd|sa))(?:[ -][1-4]\.[05])?"),
+    ("cc-by", "by", r"cc-by-[1-4]\.[05]", r"(?:the )?(?:creative commons |cc[ -])?cc?[ -]?by(?! ?-?(?:nc|nd|sa))(?:[ -][1-4]\.[05])?"),
     ("cc-by-sa", "sa", r"cc-by-sa-[1-4]\.[05]", r"(?:the )?(?:creative commons )?cc[ -]by[ -]sa(?:[ -][1-4]\.[05])?"),
     ("cc-by-nc", "nc", r"cc-by-nc-[1-4]\.[05]", r"(?:the )?(?:creative commons )?cc[ -]by[ -]nc(?![ -](?:nd|sa))(?:[ -][1-4]\.[05])?"),
     ("cc-by-nc-sa", "nc", r"cc-by-nc-sa-[1-4]\.[05]", r"(?:the )?(?:creative commons )?cc[ -]by[ -]nc[ -]sa(?:[ -][1-4]\.[05])?"),
@@ -65,14 +70,16 @@ FAMILIES = [
     ("sspl", "server side", r"sspl-1\.0", r"(?:the )?server side public"),
     ("elastic", "elastic", r"elastic-2\.0", r"(?:the )?elastic"),
 ]
-# What can be said with a family's id {id} or name {name}: priority (1 first), confidence, expression.
+# What can be said with a family's id {id} or name {name}: priority (1 first), confidence, keyword, expression.
+# {word} is the family's keyword, {stem} the beginning of its ids.
 SIGNATURES = [
-    (1, 1.0, r"spdx-license-identifier: ?(?:{id})(?![a-z0-9])"),
-    (2, 0.95, r"(?:licensed|released|distributed|published|available|covered|provided|shared) under (?:the terms of )?{name}"
-              r"(?!\p{L})(?: licen[cs]e)?"),
-    (3, 0.9, r"(?<![\p{L}0-9]){name} licen[cs]e,? (?:version|v\.?) ?[0-9][0-9.]*[0-9]?"),
-    (4, 0.8, r"licen[cs]e: ?\"?(?:{name}|{id})(?![a-z0-9])"),
-    (5, 0.6, r"(?<![\p{L}0-9]){name} licen[cs]e(?!\p{L})"),
+    (1, 1.0, "spdx-license-identifier", r"spdx-license-identifier: ?(?:{id})(?![a-z0-9])"),
+    (2, 0.95, "{word}", r"(?:licensed|released|distributed|published|available|covered|provided|shared) under (?:the terms of )?{name}"
+                      r"(?!\p{L})(?: licen[cs]e)?"),
+    (3, 0.9, "{word}", r"(?<![\p{L}0-9]){name} licen[cs]e,? (?:version|v\.?) ?[0-9][0-9.]*[0-9]?"),
+    (4, 0.8, "{word}", r"licen[cs]e: ?\"?{name}(?![a-z0-9])"),
+    (4, 0.8, "{stem}", r"licen[cs]e: ?\"?(?:{id})(?![a-z0-9])"),
+    (5, 0.6, "{word}", r"(?<![\p{L}0-9]){name} licen[cs]e(?!\p{L})"),
 ]
 # Sentences, addresses and notices that name no licence by itself: label, priority, confidence, keyword, expression.
 PHRASES = [
@@ -103,8 +110,9 @@ RULE = ("priority", "confidence", "label", "keyword", "form")
 
 def rules() -> list[tuple[int, float, str, str, str]]:
     """All signature rules as (priority, confidence, label, keyword, expression), in order."""
-    named = [(priority, confidence, label, keyword, form.replace("{id}", ids).replace("{name}", name))
-             for label, keyword, ids, name in FAMILIES for priority, confidence, form in SIGNATURES]
+    named = [(priority, confidence, label, keyword.replace("{word}", word).replace("{stem}", re.match("[a-z0-9-]*", ids)[0]),
+              form.replace("{id}", ids).replace("{name}", name))
+             for label, word, ids, name in FAMILIES for priority, confidence, keyword, form in SIGNATURES]
     return sorted(named + [(p, c, label, k, r) for label, p, c, k, r in PHRASES])
 
 
@@ -133,15 +141,14 @@ def base_places(text: Column) -> Column:
 
 
 def detections(text: Column) -> Column:
-    """Detections that remain: ``array<struct<priority, shorter, start, end, label, confidence>>``."""
+    """Detections that remain in a normalised text: ``array<struct<priority, shorter, start, end, label, confidence>>``."""
     kind = "array<struct<priority:int,shorter:int,start:int,end:int,label:string,confidence:double>>"
-    lower = F.regexp_replace(F.lower(text), r"\s+", " ")
     # One constant in place of thousands of column expressions keeps planning fast.
     table = F.from_json(F.lit(json.dumps([dict(zip(RULE, rule)) for rule in rules()])),
                         "array<struct<priority:int,confidence:double,label:string,keyword:string,form:string>>")
 
     def found(rule: Column) -> Column:
-        return F.transform(match_spans(F.col("_lower"), rule["form"]), lambda s: F.struct(
+        return F.transform(match_spans(text, rule["form"]), lambda s: F.struct(
             rule["priority"].alias("priority"), (s["start"] - s["end"]).alias("shorter"), s["start"].alias("start"),
             s["end"].alias("end"), rule["label"].alias("label"), rule["confidence"].alias("confidence")))
 
@@ -149,8 +156,8 @@ def detections(text: Column) -> Column:
         overlaps = F.exists(kept, lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"]))
         return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(d)))
 
-    every = F.flatten(F.transform(F.filter(table, lambda r: F.contains(F.col("_lower"), r["keyword"])), found))
-    return lower, F.aggregate(F.array_sort(every.cast(kind)), F.array().cast(kind), keep)
+    every = F.flatten(F.transform(F.filter(table, lambda r: F.contains(text, r["keyword"])), found))
+    return F.aggregate(F.array_sort(every.cast(kind)), F.array().cast(kind), keep)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -164,15 +171,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty texts have no words and no labels. Extra columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lower, found = detections(F.col("_text"))
     gated = F.lit(False)
     for gate in GATES:
-        gated = gated | F.contains(F.lower("_text"), F.lit(gate))
+        gated = gated | F.contains("_lower", F.lit(gate))
     none = F.array().cast("array<struct<priority:int,shorter:int,start:int,end:int,label:string,confidence:double>>")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("_text"))
-    rows = rows.withColumn("_lower", F.when(gated, lower))
+    rows = rows.withColumn("_lower", F.regexp_replace(F.lower("_text"), r"\s+", " "))
     rows = rows.select("doc_id", count_words(F.col("_text")).alias("n_words"), base_places(F.col("_text")).alias("places"),
-                       F.when(F.col("_lower").isNotNull(), found).otherwise(none).alias("found"))
+                       F.when(gated, detections(F.col("_lower"))).otherwise(none).alias("found"))
     base = F.array_sort(F.array_distinct(F.col("places.label")))
     every = F.array_sort(F.array_distinct(F.concat(F.col("places.label"), F.col("found.label"))))
     return rows.select(
