@@ -136,15 +136,21 @@ def anchor_batches(batches: Iterator[pa.RecordBatch], w: Windows, buckets: int)
     An anchor found in several documents of a block is known to repeat. Two of
     its documents go to its bucket, to vouch for it there; the others pass
     through buckets below 0, which are not looked at again. So an anchor that
-    is in a third of all documents does not gather them in one place.
+    is in a third of all documents does not gather them in one place. Rows with
+    the same id and text are one document and cannot vouch for each other.
     """
     n = 0
     for batch in batches:
         ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        order = np.lexsort((keys, ids))
+        new = np.concatenate(([True], (ids[order][1:] != ids[order][:-1]) | (keys[order][1:] != keys[order][:-1])))[:len(order)]
+        document = np.empty(len(order), np.int64)
+        document[order] = order[new][np.cumsum(new) - 1]
         for i, _, units, offsets in w.units(batch.column(2)):
             owner, _, _, hashes = anchors(units, offsets, w)
+            owner = document[owner + i]
             order = np.lexsort((owner, hashes))
-            owner, hashes = owner[order] + i, hashes[order]
+            owner, hashes = owner[order], hashes[order]
             twice = np.concatenate(([False], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])))[:len(owner)]
             owner, hashes = owner[~twice], hashes[~twice]
             if not len(owner):

@@ -66,6 +66,13 @@ def test_repeated_and_missing_ids(spark):
     assert remove_repeated_bytes(df.limit(0)).count() == remove_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_a_document_stored_twice_does_not_hide_its_copies(spark):
+    text = " ".join(WORDS) * 3
+    df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    for remove, units in ((remove_repeated_bytes, len(text.encode())), (remove_repeated_passages, len(text.split()))):
+        assert sorted((r[0], r[1], r[2]) for r in remove(df).collect()) == [(1, units, 0), (1, units, 0), (2, units, units)]
+
+
 def test_suffix_order_and_trie():
     pick = np.random.default_rng(1)
     data = np.tile(pick.integers(97, 99, 300).astype(np.uint8), 3)
