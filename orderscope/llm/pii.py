@@ -25,9 +25,10 @@ PATTERNS = {
 IP_VALUE = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})){3}$"
 # An identifier of unknown format: 6 or more letters, digits and joining marks with a digit among them.
 IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9](?:[._@-]?[A-Za-z0-9]){5,}+"
-# A context is the one or two words before an entity, with the marks between them.
-CONTEXT = r"([A-Za-z\x{80}-\x{24F}]+[^A-Za-z0-9]{1,3}[A-Za-z\x{80}-\x{24F}]+|^[A-Za-z\x{80}-\x{24F}]+)([^A-Za-z0-9]{0,4})$"
-ENTITY = "array<struct<kind:int,start:int,end:int,value:string,context:string>>"
+# The contexts of an entity are the last word and the last two words before it, with the marks between them.
+WORD = r"[A-Za-z\x{80}-\x{24F}]+"
+CONTEXTS = (rf"{WORD}[^A-Za-z0-9]{{0,4}}$", rf"{WORD}[^A-Za-z0-9]{{1,3}}{WORD}[^A-Za-z0-9]{{0,4}}$")
+ENTITY = "array<struct<kind:int,start:int,end:int,value:string,contexts:array<string>>>"
 
 
 def digits(value: Column) -> Column:
@@ -41,17 +42,18 @@ def luhn(number: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0))) % 10 == 0
 
 
-def context(before: Column) -> Column:
-    """Lower-cased words that lead up to an entity; null if there are none."""
-    tail = F.regexp_extract(F.substring(before, -60, 60), CONTEXT, 0)
-    return F.when(tail != "", F.lower(F.regexp_replace(tail, r"\s+", " ")))
+def contexts_of(before: Column) -> Column:
+    """Lower-cased words that lead up to an entity: the last one and the last two, as far as there are any."""
+    near = F.substring(before, -60, 60)
+    tails = F.array(*[F.lower(F.regexp_replace(F.regexp_extract(near, c, 0), r"\s+", " ")) for c in CONTEXTS])
+    return F.filter(tails, lambda c: c != "")
 
 
 def entities(text: Column, kind: int, pattern: str, valid) -> Column:
     spans = F.filter(match_spans(text, pattern), lambda s: valid(s["value"]))
     return F.transform(spans, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        context(s["before"]).alias("context"))).cast(ENTITY)
+        contexts_of(s["before"]).alias("contexts"))).cast(ENTITY)
 
 
 def format_entities(text: Column) -> Column:
@@ -96,7 +98,8 @@ def find_pii(docs: DataFrame, rounds: int = 3, least_values: int = 3, confidence
     """Personal data of every document, one row each.
 
     Counts the entities found by format, lists them (``base_spans``) and lists
-    all ``spans`` including identifiers found by context (kind ``context``),
+    all ``spans`` including identifiers that follow a trusted context of one or
+    two words (kind ``context``),
     as ``kind:start:end`` in code points with exclusive ends. Null and empty
     texts hold nothing. Repeated ids stay separate rows; extra columns are
     ignored.
@@ -111,11 +114,11 @@ def find_pii(docs: DataFrame, rounds: int = 3, least_values: int = 3, confidence
     # The row number in its partition tells apart rows with the same id.
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", free.alias("maybe")).checkpoint()
     seen = (rows.select(F.explode(F.concat("base", "maybe")).alias("e"))
-            .select("e.context", "e.value", (F.col("e.kind") < len(KINDS)).cast("int").alias("seed")))
+            .select(F.explode("e.contexts").alias("context"), "e.value", (F.col("e.kind") < len(KINDS)).cast("int").alias("seed")))
     contexts = learn_contexts(seen, rounds, least_values, confidence).select("context")
     found = (rows.where(F.size("maybe") > 0).select("row", F.explode("maybe").alias("e"))
-             .select("row", "e", F.col("e.context").alias("context")).join(contexts, "context", "left_semi")
-             .groupBy("row").agg(F.array_sort(F.collect_list("e")).alias("more")))
+             .select("row", "e", F.explode("e.contexts").alias("context")).join(contexts, "context", "left_semi")
+             .groupBy("row").agg(F.array_sort(F.collect_set("e")).alias("more")))
     names = F.array(*map(F.lit, (*KINDS, "context")))
 
     def write(c: Column) -> Column:
