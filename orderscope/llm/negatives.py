@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderscope.llm.heaps import Heaps
+
 SCALE = 256
-LOWEST = np.iinfo(np.int64).min
 # Columns of a score tile, and the smallest side at which Strassen's recursion stops.
 TILE, LEAF = 1024, 32
 
@@ -80,30 +81,6 @@ def integer_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids[order], labels[order], matrix[order]
 
 
-def first_of_each(row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores of each row, highest first, equal ones by id."""
-    order = np.lexsort((ids, ~scores, row))
-    ordered = row[order]
-    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
-
-
-class Heaps:
-    """The ``k`` best partners of every row of a cell, merged tile by tile."""
-
-    def __init__(self, k: int):
-        self.k, self.row, self.ids, self.scores = k, *(np.zeros(0, np.int64) for _ in range(3))
-
-    def add(self, scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray) -> None:
-        if scores.shape[1] > self.k:
-            edge = np.partition(np.where(allowed, scores, LOWEST), -self.k, axis=1)[:, -self.k]
-            allowed = allowed & (scores >= edge[:, None])
-        row, column = np.nonzero(allowed)
-        parts = (self.row, row), (self.ids, ids[column]), (self.scores, scores[row, column])
-        row, ids, scores = (np.concatenate(x) for x in parts)
-        best = first_of_each(row, ids, scores, self.k)
-        self.row, self.ids, self.scores = row[best], ids[best], scores[best]
-
-
 def score_tiles(anchors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Scores of all anchors with the next ``TILE`` rows."""
     width = max(anchors.shape[1], rows.shape[1])
