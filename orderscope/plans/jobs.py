@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.operators import experiments, forecast, keywords, revenue, rfm, segments
+from orderscope.operators import experiments, forecast, keywords, matching, revenue, rfm, segments
 from orderscope.operators.delivery import delivery_sla
 from orderscope.plans.queries import FORECAST_KEYS, FORECAST_MIN_ORDERS
 from orderscope.sources import io
@@ -116,6 +116,30 @@ def quasi_experiment_job(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.experiment_summary(stored)
 
 
+def matched_experiment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare repeat rates after matching buyers on their propensity for a good first order.
+
+    Stores the buyers with their propensity, the matched pairs, and the balance
+    of the arms before and after matching. Returns the rates before and after.
+    """
+    t = read_tables(spark, folder)
+    first = experiments.first_orders(t)
+    base = job_dir(spark, "matched_experiment", folder)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        io.write_table(df, io.join_path(base, name))
+        return spark.read.parquet(io.join_path(base, name))
+
+    table = keep(experiments.experience_groups(experiments.first_order_features(t, first), experiments.repeat_behavior(t, first)),
+                 "experience_groups")
+    buyers, covariates = matching.with_covariates(table)
+    buyers = keep(matching.with_propensity(buyers, covariates), "buyers")
+    pairs = keep(matching.matched_pairs(buyers), "pairs")
+    keep(matching.balance(buyers, covariates), "balance_before")
+    keep(matching.balance(matching.in_pairs(buyers, pairs), covariates), "balance_after")
+    return matching.compare_arms(buyers, pairs, covariates)
+
+
 # Answers to reviews
 
 DEFAULT_ANSWER = "Sorry, I cannot answer that yet."

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import (
-    cohorts, delivery, experiments, explore, forecast, funnel, keywords, quality, revenue, rfm, segments,
-    sellers,
+    cohorts, delivery, experiments, explore, forecast, funnel, keywords, logistic, quality, revenue, rfm,
+    segments, sellers,
 )
 from orderscope.sources import io
 from orderscope.sources.tables import read_tables
@@ -435,3 +435,7 @@ def monthly_low_rating_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_revenue_retention(read_tables(spark, folder))
+
+
+def low_rating_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return logistic.low_rating_drivers(io.stored(delivery.review_facts(read_tables(spark, folder))))
