@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions.core import days_between, exact_ratio, pct
 from orderscope.operators.facts import valid_order_totals
+from orderscope.operators.quantiles import exact_quantiles
 
 
 def buyer_rfm(t, as_of: date | datetime | str | None = None) -> DataFrame:
@@ -36,16 +37,15 @@ def buyer_rfm(t, as_of: date | datetime | str | None = None) -> DataFrame:
 def rfm_summary(rfm: DataFrame) -> DataFrame:
     """Buyers, recency range, median frequency and spend, 95th percentile of spend.
 
-    Exact quantiles (linear interpolation). ``percentile`` keeps one counter
-    per distinct value; for very large populations use
-    :func:`rfm_quantiles_approx`.
+    Quantiles are exact (linear interpolation) and found by counting, so no
+    task holds all values. ``rfm`` is read several times.
     """
+    wanted = {"median_frequency": ("frequency", 0.5), "median_monetary": ("monetary", 0.5), "p95_monetary": ("monetary", 0.95)}
+    found = exact_quantiles(rfm, list(wanted.values()))
     return rfm.agg(
         F.count(F.lit(1)).alias("buyers"),
         F.min("recency").alias("min_recency"), F.max("recency").alias("max_recency"),
-        F.percentile(F.col("frequency").cast("double"), F.lit(0.5)).alias("median_frequency"),
-        F.percentile(F.col("monetary").cast("double"), F.lit(0.5)).alias("median_monetary"),
-        F.percentile(F.col("monetary").cast("double"), F.lit(0.95)).alias("p95_monetary"))
+        *[F.lit(value).cast("double").alias(name) for name, value in zip(wanted, found)])
 
 
 def rfm_quantiles_approx(rfm: DataFrame, ps: tuple[float, ...] = (0.5, 0.9, 0.95, 0.99),

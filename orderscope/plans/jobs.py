@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.operators import experiments, forecast, keywords, matching, revenue, rfm, segments
+from orderscope.operators import activity, experiments, forecast, keywords, matching, revenue, rfm, segments
 from orderscope.operators.delivery import delivery_sla
 from orderscope.plans.queries import FORECAST_KEYS, FORECAST_MIN_ORDERS
 from orderscope.sources import io
@@ -81,6 +81,13 @@ def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store monthly buyer summaries and count the buyers of every span of months from them."""
+    target = io.join_path(job_dir(spark, "active_buyers", folder), "monthly")
+    io.write_table(activity.monthly_buyers(read_tables(spark, folder)), target)
+    return activity.active_buyers(spark.read.parquet(target))
+
+
 # Segmentation export
 
 SEGMENT_EXPORT_SCHEMA = ("customer_id string, recency int, frequency bigint, monetary decimal(20,2), "

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import (
-    cohorts, delivery, experiments, explore, forecast, funnel, keywords, logistic, quality, revenue, rfm,
-    segments, sellers,
+    basket, bootstrap, cohorts, delivery, experiments, explore, forecast, funnel, keywords, logistic, quality, revenue, rfm,
+    segments, sellers, subgroups,
 )
 from orderscope.sources import io
 from orderscope.sources.tables import read_tables
@@ -162,7 +162,7 @@ def buyer_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_summary(rfm.buyer_rfm(read_tables(spark, folder)))
+    return rfm.rfm_summary(io.stored(rfm.buyer_rfm(read_tables(spark, folder)).select("recency", "frequency", "monetary")))
 
 
 def rfm_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,3 +439,15 @@ def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_rating_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return logistic.low_rating_drivers(io.stored(delivery.review_facts(read_tables(spark, folder))))
+
+
+def sensitive_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return subgroups.sensitive_segments(_experiment_table(read_tables(spark, folder)))
+
+
+def later_spend_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return bootstrap.later_spend_interval(_experiment_table(read_tables(spark, folder)))
+
+
+def cross_sell_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.cross_sell_categories(read_tables(spark, folder))
