@@ -9,14 +9,15 @@ replaces its earlier outputs and streams resume from their saved progress.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.operators import activity, experiments, forecast, keywords, matching, revenue, rfm, segments
+from orderscope.operators import activity, dossiers, experiments, forecast, keywords, matching, revenue, rfm, segments
 from orderscope.operators.delivery import delivery_sla
 from orderscope.plans.queries import FORECAST_KEYS, FORECAST_MIN_ORDERS
-from orderscope.sources import io
+from orderscope.sources import io, layout
 from orderscope.sources.io import shared_root
 from orderscope.sources.tables import read_tables
 from orderscope.streaming import gmv as gmv_stream
@@ -43,6 +44,14 @@ def partition_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("order_count")).orderBy(io.ORDER_MONTH))
 
 
+def order_dossiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one record per order, laid out for lookups by order and by buyer, and return the stored table."""
+    t, run = read_tables(spark, folder), uuid.uuid4().hex
+    buckets = layout.bucket_count(t.order_headers.count())
+    return layout.write_bucketed(dossiers.order_dossiers(t), io.join_path(job_dir(spark, "order_dossiers", folder), f"run={run}"),
+                                 f"order_dossiers_{run}", "order_id", buckets, look_up=("customer_unique_id",))
+
+
 # Report tables read by a dashboard, with their defaults.
 REPORT_MIN_SERIES_ORDERS = 100
 REPORT_MIN_STATE_DELIVERIES = 30
