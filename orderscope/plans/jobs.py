@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.operators import activity, dossiers, experiments, forecast, keywords, matching, revenue, rfm, segments
+from orderscope.operators import activity, coherent, dossiers, experiments, forecast, keywords, matching, revenue, rfm, segments
 from orderscope.operators.delivery import delivery_sla
 from orderscope.plans.queries import FORECAST_KEYS, FORECAST_MIN_ORDERS
 from orderscope.sources import io, layout
@@ -203,6 +203,28 @@ def gmv_forecast_job(spark: SparkSession, folder: str, keys: tuple[str, ...] = F
             .join(models.select(*keys, "n_points"), list(keys)))
 
 
+def coherent_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the marketplace and every buyer state for three months so that the states add up to the total.
+
+    Stores series, forecasts and backtests. Returns each area's future months
+    before and after reconciliation with its mean backtest error of both kinds.
+    """
+    t, keys = read_tables(spark, folder), ("area",)
+    base = job_dir(spark, "coherent_forecast", folder)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        io.write_table(df, io.join_path(base, name))
+        return spark.read.parquet(io.join_path(base, name))
+
+    series = keep(coherent.area_series(t), "series")
+    models = keep(forecast.fit_trend(series, t.event_calendar, keys), "models")
+    future = forecast.future_periods(series, keys).where("is_future")
+    found = forecast.forecast(models, future, t.event_calendar, keys).select("area", "ds", F.col("yhat").alias("forecast_before"))
+    found = keep(coherent.reconcile(found, ["ds"], "forecast_before", "forecast"), "forecast")
+    errors = coherent.backtest_gain(keep(forecast.backtest(series, t.event_calendar, keys), "backtest"))
+    return found.join(errors, "area", "left")
+
+
 # Streams
 
 def review_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:

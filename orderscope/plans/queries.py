@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import (
-    basket, bootstrap, cohorts, delivery, experiments, explore, forecast, funnel, keywords, logistic, quality, revenue, rfm,
-    segments, sellers, subgroups,
+    basket, bootstrap, cohorts, delivery, experiments, explore, forecast, funnel, keywords, logistic, phrases, quality, revenue,
+    rfm, segments, sellers, subgroups,
 )
 from orderscope.sources import io
 from orderscope.sources.tables import read_tables
@@ -451,3 +451,7 @@ def later_spend_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_sell_categories(spark: SparkSession, folder: str) -> DataFrame:
     return basket.cross_sell_categories(read_tables(spark, folder))
+
+
+def faq_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.faq_gaps(read_tables(spark, folder))
