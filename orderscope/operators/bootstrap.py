@@ -39,7 +39,7 @@ def later_spend_interval(table: DataFrame, redraws: int = 4000, share: float = 0
     arms = table.where(F.col("experiment_group").isNotNull())
     treated = F.col("experiment_group") == "treatment"
     counts = arm_counts(arms)
-    means = [F.avg(F.when(c, F.col("repeat_gmv"))).cast("double").alias(name) for c, name in ((treated, "treatment_spend"), (~treated, "control_spend"))]
+    means = [F.avg(F.when(c, F.col("repeat_gmv").cast("double"))).alias(name) for c, name in ((treated, "treatment_spend"), (~treated, "control_spend"))]
     observed = arms.agg(counts["n_t"].alias("n_t"), counts["n_c"].alias("n_c"), *means)
     amounts = arms.groupBy(treated.cast("int").alias("arm"), (F.col("repeat_gmv") * 100).cast("long").alias("cents")).agg(F.count("*").alias("buyers"))
     drawn = amounts.mapInArrow(lambda b: redraw(b, redraws, seed), "redraw long, buyers_c long, cents_c long, buyers_t long, cents_t long")

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def step_sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows, loss, gradient and curvature at ``weights`` over the batches of one task, as numbered values."""
+    total = np.zeros(2 + len(weights) + len(weights) ** 2)
+    for batch in batches:
+        y, *x = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        x = np.column_stack([np.ones(len(y)), *x])
+        z = x @ weights
+        p = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+        loss = np.logaddexp(0, z) - y * z
+        total += np.concatenate(([len(y), loss.sum()], (p - y) @ x, ((x.T * (p * (1 - p))) @ x).ravel()))
+    yield pa.record_batch([pa.array(np.arange(len(total)), pa.int32()), pa.array(total)], names=["at", "value"])
+
+
 def _sums(rows: DataFrame, features: list[str], outcome: str, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Mean loss, gradient and curvature at ``weights`` (intercept first), from one aggregation."""
-    z = F.lit(float(weights[0]))
-    for name, w in zip(features, weights[1:]):
-        z = z + float(w) * F.col(name)
-    x = [F.lit(1.0), *map(F.col, features)]
-    p = 1 / (1 + F.exp(-F.col("_z")))
-    at = rows.select(outcome, *features, z.alias("_z")).select("*", (p - F.col(outcome)).alias("_off"), (p * (1 - p)).alias("_bend"))
-    loss = F.log1p(F.exp(-F.abs("_z"))) + F.greatest("_z", F.lit(0.0)) - F.col(outcome) * F.col("_z")
-    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
-    found = at.agg(F.avg(loss), *[F.avg(F.col("_off") * c) for c in x], *[F.avg(F.col("_bend") * x[i] * x[j]) for i, j in pairs]).first()
-    bend = np.zeros((len(x), len(x)))
-    for (i, j), value in zip(pairs, found[1 + len(x):]):
-        bend[i, j] = bend[j, i] = value
-    return found[0], np.array(found[1:1 + len(x)]), bend
+    """Mean loss, gradient and curvature at ``weights`` (intercept first)."""
+    parts = rows.select(outcome, *features).mapInArrow(lambda b: step_sums(b, weights), "at int, value double")
+    found = {r["at"]: r.value for r in parts.groupBy("at").agg(F.sum("value").alias("value")).collect()}
+    n, loss, *rest = (found[i] for i in range(len(found)))
+    rest = np.array(rest) / n
+    return loss / n, rest[:len(weights)], rest[len(weights):].reshape(len(weights), -1)
 
 
 def fit_logistic(rows: DataFrame, features: list[str], outcome: str, ridge: float = 0.0, steps: int = 50) -> list[float] | None:
     """Intercept and effects that minimise the mean log loss plus ``ridge`` times the squared effects.
 
     ``features`` are doubles without NULLs and ``outcome`` is 0.0 or 1.0. Each
-    Newton step is one aggregation whose result is a few numbers, so only these
-    reach the driver. None if the outcome does not take both values.
+    Newton step sums a few numbers over all tasks, and only these reach the driver. None if the outcome does not take both values.
     """
     low, high = rows.agg(F.min(outcome), F.max(outcome)).first()
     if low == high:
