@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,12 @@ from orderscope.llm.flat import flat_bytes, row_blocks, row_words, word_hashes
 
 UNDETERMINED = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Longest piece and longest word in bytes. A longer word is cut every MOST_WORD
-# bytes and its parts count as words, so no text is skipped.
-MOST_PIECE, MOST_WORD = 6, 48
+# Codes of the bytes that letters consist of: a-z, then everything beyond ASCII. Other bytes have none.
+LETTER_CODE = np.array([b - 97 if 97 <= b <= 122 else b - 102 if b >= 128 else 255 for b in range(256)], np.uint8)
+CODES = 154
+# Words are scored in blocks of so many words and bytes at most, or one longer word, and
+# sums are rescaled every so many bytes, since those of a long word are too small for a double.
+BLOCK_WORDS, BLOCK_BYTES, RESCALE = 1 << 14, 1 << 18, 8
 
 
 def fold_case(data: np.ndarray) -> np.ndarray:
@@ -38,129 +42,140 @@ def fold_case(data: np.ndarray) -> np.ndarray:
 
 
 def read_pieces(path: str) -> list[bytes]:
-    """Letter pieces of a rank file (base64 piece and rank per line), case-folded, plus all single bytes."""
-    pieces = {bytes([b]) for b in range(256)}
+    """Letter pieces of a rank file (base64 piece and rank per line), case-folded, plus all single bytes of letters."""
+    pieces = {bytes([b]) for b in range(256) if LETTER_CODE[b] < CODES}
     with open(path, "rb") as lines:
         for line in lines:
             piece = base64.b64decode(line.split()[0]).strip()
-            if 0 < len(piece) <= MOST_PIECE and all(b >= 128 or chr(b).isalpha() for b in piece):
+            if piece and all(b >= 128 or chr(b).isalpha() for b in piece):
                 pieces.add(fold_case(np.frombuffer(piece, np.uint8)).tobytes())
     return sorted(pieces)
 
 
+@dataclass
+class Words:
+    """Distinct words of some texts by falling length: places in ``codes``, the texts' bytes as letter codes."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """(words, their codes as a padded matrix, their lengths), each matrix as wide as its longest word."""
+        k = 0
+        while k < len(self.lengths):
+            width = int(self.lengths[k])
+            part = slice(k, k + max(1, min(BLOCK_WORDS, BLOCK_BYTES // width)))
+            places = np.minimum(self.starts[part, None] + np.arange(width), len(self.codes) - 1)
+            yield part, self.codes[places], self.lengths[part]
+            k = part.stop
+
+
 class PieceModel:
     """A trie of the vocabulary with one row of piece probabilities per trie node.
 
-    ``step[node, byte]`` is the next node; node 0 is a dead end and node 1 the
+    ``step[node, code]`` is the next node; node 0 is a dead end and node 1 the
     root. ``weight[node, language]`` is 0 where the path is not a piece.
     """
 
     def __init__(self, pieces: list[bytes], languages: list[str]):
-        self.languages = languages
+        self.languages, self.longest = languages, max(map(len, pieces))
         nodes: dict[bytes, int] = {b"": 1}
         for piece in pieces:
             for i in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:i], len(nodes) + 1)
-        self.step = np.zeros((len(nodes) + 1, 256), np.int32)
+        self.step = np.zeros((len(nodes) + 1, CODES), np.int32)
         for path, node in nodes.items():
             if path:
-                self.step[nodes[path[:-1]], path[-1]] = node
+                self.step[nodes[path[:-1]], LETTER_CODE[path[-1]]] = node
         self.is_piece = np.zeros(len(nodes) + 1, bool)
         self.is_piece[[nodes[p] for p in pieces]] = True
         self.weight = np.repeat(self.is_piece[:, None] / len(pieces), len(languages), axis=1)
 
     def paths(self, chars: np.ndarray, lengths: np.ndarray, i: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For the pieces that may start at byte i of each word: (end, word rows, trie nodes).
+        """The pieces that may start at byte i of the words: (end, rows of words, trie nodes).
 
-        Words are sorted by falling length, so those that reach an end are a prefix.
+        Words are sorted by falling length, so those that reach an end come first.
         """
-        node = None
-        for end in range(i + 1, min(i + MOST_PIECE, chars.shape[1]) + 1):
-            n = int(np.searchsorted(-lengths, -end, "right"))
-            if not n:
+        rows, nodes = np.arange(len(lengths)), np.ones(len(lengths), np.int32)
+        for end in range(i + 1, chars.shape[1] + 1):
+            rows = rows[:np.searchsorted(rows, np.searchsorted(-lengths, -end, "right"))]
+            nodes = self.step[nodes[:len(rows)], chars[rows, end - 1]]
+            live = np.flatnonzero(nodes)
+            rows, nodes = rows[live], nodes[live]
+            if not len(rows):
                 return
-            node = self.step[1 if node is None else node[:n], chars[:n, end - 1]]
-            live = np.flatnonzero(node)
-            if not len(live):
-                return
-            yield end, live, node[live]
+            piece = self.is_piece[nodes]
+            yield end, rows[piece], nodes[piece]
 
-    def forward(self, chars: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """alpha[end, word, language]: summed probability of all segmentations of each word's first ``end`` bytes."""
-        alpha = np.zeros((chars.shape[1] + 1, len(chars), len(self.languages)))
-        alpha[0] = 1
-        for i in range(chars.shape[1]):
-            for end, rows, nodes in self.paths(chars, lengths, i):
-                alpha[end, rows] += alpha[i, rows] * self.weight[nodes]
-        return alpha
-
-    def score(self, chars: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log probability of each word in each language."""
-        parts = []
-        for k, some, size in slices(chars, lengths):
-            whole = self.forward(some, size)[size, np.arange(len(size))]
-            parts.append(np.log(np.maximum(whole, 1e-300)))
-        return np.concatenate(parts) if parts else np.zeros((0, len(self.languages)))
-
-    def fit(self, chars: np.ndarray, lengths: np.ndarray, counts: np.ndarray, rounds: int) -> None:
+    def score(self, words: Words) -> np.ndarray:
+        """Log probability of each word in each language, summed over all segmentations.
+
+        Only the sums that a piece can still reach are kept, so a word can have any length.
+        """
+        out = np.zeros((len(words.lengths), len(self.languages)))
+        for part, chars, lengths in words.blocks():
+            # sums[end % keep, word, language]: probability of the word's first ``end`` bytes, divided by exp(scale).
+            keep = min(self.longest, chars.shape[1]) + 1
+            sums, scale = np.zeros((keep, len(lengths), len(self.languages))), np.zeros((len(lengths), len(self.languages)))
+            sums[0] = 1
+            for i in range(chars.shape[1] + 1):
+                longer, reach = (int(np.searchsorted(-lengths, -n, "right")) for n in (i + 1, i))
+                now = sums[i % keep]
+                out[part][longer:reach] = np.log(now[longer:reach]) + scale[longer:reach]
+                for end, rows, nodes in self.paths(chars, lengths, i):
+                    sums[end % keep, rows] += now[rows] * self.weight[nodes]
+                now[:] = 0
+                if i % RESCALE == RESCALE - 1 and longer:
+                    largest = sums[:, :longer].max(axis=0)
+                    sums[:, :longer] /= largest
+                    scale[:longer] += np.log(largest)
+        return out
+
+    def fit(self, words: Words, counts: np.ndarray, rounds: int) -> None:
         """Expectation maximisation over words with their counts in each language."""
         for _ in range(rounds):
-            used = np.zeros_like(self.weight)
-            for k, some, size in slices(chars, lengths):
-                self._expect(some, size, counts[k:k + len(size)], used)
+            used, logs = np.zeros_like(self.weight), self.score(words)
+            for part, chars, lengths in words.blocks():
+                self._expect(chars, lengths, counts[part], logs[part], used)
             used = (used + 0.01) * self.is_piece[:, None]
             self.weight = used / used.sum(axis=0)
 
-    def _expect(self, chars: np.ndarray, lengths: np.ndarray, counts: np.ndarray, used: np.ndarray) -> None:
-        """Add the expected number of uses of every piece in these words."""
-        at, alpha = np.arange(len(chars)), self.forward(chars, lengths)
-        total = np.maximum(alpha[lengths, at], 1e-300)
-        beta = np.zeros_like(alpha)
-        beta[lengths, at] = 1
+    def _expect(self, chars: np.ndarray, lengths: np.ndarray, counts: np.ndarray, logs: np.ndarray, used: np.ndarray) -> None:
+        """Add the expected number of uses of every piece in these words.
+
+        Each byte of a word weighs as much as makes the whole word's probability 1, which keeps the sums in range.
+        """
+        even = np.exp(-logs / lengths[:, None])
+        before, after = (np.zeros((chars.shape[1] + 1, *logs.shape)) for _ in range(2))
+        before[0] = after[lengths, np.arange(len(lengths))] = 1
+        for i in range(chars.shape[1]):
+            for end, rows, nodes in self.paths(chars, lengths, i):
+                before[end, rows] += before[i, rows] * self.weight[nodes] * even[rows] ** (end - i)
         for i in reversed(range(chars.shape[1])):
             for end, rows, nodes in self.paths(chars, lengths, i):
-                onward = beta[end, rows] * self.weight[nodes]
-                beta[i, rows] += onward
-                np.add.at(used, nodes, alpha[i, rows] * onward / total[rows] * counts[rows])
-
-
-def slices(chars: np.ndarray, lengths: np.ndarray, words: int = 1 << 14) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first word, bytes, lengths) of blocks of words, each as wide as its longest word."""
-    for k in range(0, len(lengths), words):
-        yield k, chars[k:k + words, :lengths[k]], lengths[k:k + words]
+                onward = after[end, rows] * self.weight[nodes] * even[rows] ** (end - i)
+                after[i, rows] += onward
+                np.add.at(used, nodes, before[i, rows] * onward * counts[rows])
 
 
-def word_table(texts: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct letter runs of blocks of texts.
+def word_table(texts: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, Words]]:
+    """Distinct letter runs of blocks of texts, of any length.
 
     Yields (first row, row after the last, row of each word, index of each word
-    among the distinct ones, their bytes as a zero-padded matrix, their
-    lengths), distinct words sorted by falling length.
+    among the distinct ones, the distinct ones).
     """
     data, offsets = flat_bytes(texts)
     for i, j in row_blocks(offsets, most):
         part = fold_case(data[offsets[i]:offsets[j]])
-        letters = ((part >= 97) & (part <= 122)) | (part >= 128)
-        cuts = offsets[i:j] - offsets[i]
-        starts, ends, row = row_words(letters, cuts)
-        # Cut long runs every MOST_WORD bytes.
-        parts = np.maximum(1, -(-(ends - starts) // MOST_WORD))
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + nth * MOST_WORD
-        ends = np.minimum(np.repeat(ends, parts), starts + MOST_WORD)
-        row = np.repeat(row, parts)
+        codes = LETTER_CODE[part]
+        starts, ends, row = row_words(codes < CODES, offsets[i:j] - offsets[i])
         _, first, index = np.unique(word_hashes(part, starts, ends), return_index=True, return_inverse=True)
         lengths = (ends - starts)[first]
         order = np.argsort(-lengths, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        lengths, begin = lengths[order], starts[first[order]]
-        width = int(lengths[0]) if len(lengths) else 0
-        chars = np.zeros((len(order), width), np.uint8)
-        for c in range(width):
-            n = int(np.searchsorted(-lengths, -(c + 1), "right"))
-            chars[:n, c] = part[begin[:n] + c]
-        yield i, j, row, place[index], chars, lengths
+        yield i, j, row, place[index], Words(codes, starts[first[order]], lengths[order])
 
 
 def has_letter(text: str | None) -> bool:
@@ -173,10 +188,10 @@ def predict(batches: Iterator[pa.RecordBatch], model: PieceModel, keep_text: boo
     for batch in batches:
         texts = batch.column(0)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        for i, j, row, index, chars, lengths in word_table(texts):
-            if not len(lengths):
+        for i, j, row, index, distinct in word_table(texts):
+            if not len(row):
                 continue
-            logs = model.score(chars, lengths)
+            logs = model.score(distinct)
             sums = np.stack([np.bincount(row, logs[index, k], j - i) for k in range(logs.shape[1])], axis=1)
             words = np.bincount(row, minlength=j - i)
             # The square root keeps the posterior of long texts from being always 1:
@@ -216,9 +231,9 @@ def fit_languages(labelled: DataFrame, vocabulary: str, sample_bytes: int = 2 <<
         return model
     of = np.array([languages.index(x) for x in texts.column("lang").to_pylist()])
     column = pa.concat_arrays(texts.column("text").chunks)
-    _, _, row, index, chars, lengths = next(word_table(column, most=1 << 62))
-    counts = np.stack([np.bincount(index[of[row] == k], minlength=len(lengths)) for k in range(len(languages))], axis=1)
-    model.fit(chars, lengths, counts, rounds)
+    _, _, row, index, distinct = next(word_table(column, most=1 << 62))
+    counts = np.stack([np.bincount(index[of[row] == k], minlength=len(distinct.lengths)) for k in range(len(languages))], axis=1)
+    model.fit(distinct, counts, rounds)
     return model
 
 
