@@ -36,8 +36,8 @@ def import_csv(spark: SparkSession, files: dict[str, str], target: str, batch: i
     """Add the CSV files of each table (``files``: table to path) to the stored tables under ``target``.
 
     Every import has its own ``batch`` number, later files a larger one. An
-    import that is repeated replaces its own rows, and rows of other batches
-    stay. Malformed records go whole to the table ``rejected_records`` with
+    import that is repeated replaces its own rows and rejected records, also
+    when a corrected or empty file brings none, and rows of other batches stay. Malformed records go whole to the table ``rejected_records`` with
     their table and the reason. Reviews keep the first record per id over all
     batches up to this one, and category keys lose leading byte-order marks.
 

@@ -53,9 +53,8 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def append_batch(df: DataFrame, path: str, batch: int) -> None:
-    """Store the rows of one stream batch. A batch that is replayed replaces only its own rows."""
-    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    """Store the rows of one batch. A batch that is repeated replaces its own rows, also when it has none any more."""
+    df.write.mode("overwrite").parquet(join_path(path, f"batch={batch}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

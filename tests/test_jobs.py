@@ -197,3 +197,28 @@ def test_answers_follow_the_order_of_the_json_object(spark, odd, scratch):
     texts = [r[0] for r in read_tables(spark, odd).first_reviews.select("review_comment_message").collect() if r[0] is not None]
     e, a = sum("e" in x for x in texts), sum("a" in x and "e" not in x for x in texts)
     assert [r.messages for r in got] == [e, 0, a, len(texts) - e - a]
+
+
+def test_repeated_import_leaves_nothing_stale(spark, scratch):
+    # Made-up files for the test: a malformed record, its correction, and a file without records.
+    head = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
+    files = [['"o1","1","card","2","10.50"', '"o2","1","voucher","1","n/a"'], ['"o1","1","card","2","10.50"', '"o2","1","voucher","1","3.00"'], []]
+    counts = []
+    for i, lines in enumerate(files):
+        path = _write_lines(f"{scratch}/pay{i}.csv", [head, *lines])
+        counts += [tuple(r)[1:] for r in csv_import.import_csv(spark, {"order_payments": path}, f"{scratch}/tables").collect()]
+        assert csv_import.rejected_records(spark, f"{scratch}/tables").count() == counts[-1][2]
+    assert counts == [(2, 1, 1, 0), (2, 2, 0, 0), (0, 0, 0, 0)]
+
+
+def test_live_gmv_is_published_after_each_batch(spark, odd, scratch):
+    t = read_tables(spark, odd)
+    lines, handle = t.order_items.select("order_id", "price"), gmv_stream.handle_lines(t.order_headers, scratch)
+    early = t.order_headers.where("order_purchase_timestamp < '2017-09-01'").select("order_id")
+    seen = []
+    for epoch, part in enumerate([lines.join(early, "order_id", "left_semi"), lines.join(early, "order_id", "left_anti")]):
+        for _ in range(2):  # a replayed batch changes nothing
+            handle(part, epoch)
+            seen.append({r.order_month: tuple(r)[1:] for r in io.read_published(spark, scratch, "monthly").collect()})
+    want = {r.order_month: (r.order_count, r.gmv) for r in queries.monthly_gmv(spark, odd).collect()}
+    assert seen[0] == seen[1] == {m: v for m, v in want.items() if m < "2017-09"} and seen[2] == seen[3] == want
