@@ -52,6 +52,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 6
 
     ``size`` is the text's UTF-8 bytes plus 8 and ``slot`` counts from 0 within
     a shard without gaps. Null texts are empty. Repeated rows each get a slot.
+    Equal texts share a shard unless their copies are larger than one.
     What reaches the driver are the splitter sample and the size of each range,
     both bounded by the parameters, whatever the number of documents.
     """
@@ -67,18 +68,25 @@ def shard_documents(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 6
     drawn = rows.where(F.pmod(F.xxhash64("doc_id", "key", F.lit(1)), F.lit(1 << 30)) < chance * (1 << 30)).select("key")
     sample = sorted({r.key for r in drawn.distinct().collect()})
     splitters = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
-    # Copies of one text that would overfill a shard are divided by document; there can only be a few such texts.
+    # Copies of one text that fill much of a shard are divided by document, so that no task numbers them all; there can
+    # only be a few such texts. The parts go to one shard if it can hold them, and to several otherwise.
     share = total / shards
     large = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > share / 2).collect()
     parts, cell = F.lit(1), range_of(F.col("key"), splitters)
-    first = len(splitters) + 1
+    first, together = len(splitters) + 1, {}
     for r in large:
         n = max(2, int(r.bytes * ranges_per_shard // max(share, 1)) + 1)
         cell = F.when(F.col("key") == r.key, F.lit(first) + F.pmod(F.xxhash64("doc_id"), F.lit(n))).otherwise(cell)
+        if r.bytes <= share:
+            together |= {first + i: first for i in range(n)}
         first += n
     rows = rows.withColumn("cell", cell.cast("int"))
     measured = {r.cell: (r.bytes, r.n) for r in rows.groupBy("cell").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
-    owner = deal({c: size for c, (size, _) in measured.items()}, shards)
+    sizes: dict[int, int] = {}
+    for c, (size, _) in measured.items():
+        sizes[together.get(c, c)] = sizes.get(together.get(c, c), 0) + size
+    dealt = deal(sizes, shards)
+    owner = {c: dealt[together.get(c, c)] for c in measured}
     filled, begin = [0] * shards, [0] * max(first, 1)
     for c in sorted(owner):
         begin[c], filled[owner[c]] = filled[owner[c]], filled[owner[c]] + measured[c][1]
