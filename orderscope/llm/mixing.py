@@ -18,6 +18,7 @@ from orderscope.plans.jobs import shared_root
 BITS = 40
 # A plan of at most this many sources goes to every task, so that documents stay where they are.
 MOST_SHARED = 100_000
+ADDED = ("_copy", "_block", "_tokens", "_weight")
 
 
 def tokens_of(text: Column) -> Column:
@@ -79,21 +80,24 @@ def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, entropy: float = 0.9
     (the pass, from 0), ``_block`` (where the copy goes in the training order;
     every block has the target mixture), ``_tokens`` and ``_weight``. Rows
     without a source form one source of their own. Rows equal in id and text
-    are taken together. An empty table gives no rows.
+    are taken together. An empty table gives no rows. Columns of ``docs`` that
+    have the name of an added one are replaced.
 
     A source of any size is cut into cells of its permuted order; only the one
-    cell in which its budget ends is sorted.
+    cell in which its budget ends is sorted. Documents stay where they are read
+    unless there are more than MOST_SHARED sources.
     """
     shared_root(docs.sparkSession)
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ADDED]
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = docs.select(F.struct(*columns).alias("_row"), F.xxhash64("doc_id", "text").alias("content"),
                        key.alias("source_key"), tokens_of(F.col("text")).alias("tokens"))
-    totals = rows.groupBy("source_key").agg(F.sum("tokens").alias("tokens"))
+    totals = rows.groupBy("source_key").agg(F.sum("tokens").alias("tokens")).checkpoint()
+    share = F.broadcast if totals.count() <= MOST_SHARED else lambda table: table
     plan = (source_weights(totals, budget_ratio, entropy, most_repeats)
             .withColumn("passes", F.floor("repeats").cast("int"))
             .withColumn("rest", F.round((F.col("repeats") - F.col("passes")) * F.col("tokens"))))
-    last = (rows.join(plan.select("source_key", "passes", "rest"), "source_key")
+    last = (rows.join(share(plan.select("source_key", "passes", "rest")), "source_key")
             .select("source_key", "tokens", "rest", order_in_pass(F.col("passes"), seed).alias("place"))
             .withColumn("cell", F.shiftright("place", BITS - 10)))
     by_cell = Window.partitionBy("source_key").orderBy("cell")
@@ -101,14 +105,12 @@ def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, entropy: float = 0.9
              .withColumn("upto", F.sum("n").over(by_cell)).withColumn("before", F.col("upto") - F.col("n")))
     edge = cells.where("before <= rest and upto > rest").select("source_key", "cell", "before")
     in_cell = Window.partitionBy("source_key").orderBy("place")
-    cut = (last.join(edge, ["source_key", "cell"]).withColumn("upto", F.col("before") + F.sum("tokens").over(in_cell))
+    cut = (last.join(share(edge), ["source_key", "cell"]).withColumn("upto", F.col("before") + F.sum("tokens").over(in_cell))
            .groupBy("source_key").agg(F.coalesce(F.min(F.when(F.col("upto") > F.col("rest"), F.col("place"))), F.lit(1 << BITS)).alias("stop")))
     plan = plan.join(cut, "source_key", "left").withColumn("stop", F.coalesce("stop", F.lit(1 << BITS)))
     blocks = F.greatest(F.lit(1), F.ceil(F.sum("tokens").over(Window.partitionBy(F.lit(1))) * budget_ratio / block_tokens))
     plan = plan.withColumn("blocks", blocks).drop("tokens").checkpoint()
-    if plan.count() <= MOST_SHARED:
-        plan = F.broadcast(plan)
-    copies = (rows.join(plan, "source_key").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("passes"))))
+    copies = (rows.join(share(plan), "source_key").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("passes"))))
               .withColumn("place", order_in_pass(F.col("_copy"), seed)).where("_copy < passes or place < stop"))
     spot = (F.col("_copy") + F.col("place") / float(1 << BITS)) / F.col("repeats") * F.col("blocks")
     return copies.select("_row.*", "_copy", F.least(F.floor(spot), F.col("blocks") - 1).cast("long").alias("_block"),
