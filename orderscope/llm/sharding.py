@@ -1,8 +1,9 @@
 """Range-partition documents into shards of nearly equal bytes.
 
 A size-weighted sample of keys gives the splitters between ranges, ranges are
-measured exactly, and overfull ones are divided. Equal texts have equal keys
-and stay in one shard unless together they would overfill it.
+measured exactly, and overfull ones are divided. By default the key is the
+text's hash: equal texts stay in one shard unless together they would overfill
+it. With another key, rows keep its order within a shard.
 """
 
 from __future__ import annotations
@@ -47,12 +48,15 @@ def deal(sizes: dict[int, int], shards: int) -> dict[int, int]:
     return owner
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 64, sample_per_range: int = 16) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 64, sample_per_range: int = 16,
+                    key: Column | None = None) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for every document.
 
     ``size`` is the text's UTF-8 bytes plus 8 and ``slot`` counts from 0 within
     a shard without gaps. Null texts are empty. Repeated rows each get a slot.
-    Equal texts share a shard unless their copies are larger than one.
+    Rows with equal ``key``, a whole number, share a shard unless they are
+    larger than one, and slots follow the key within each range of keys. The
+    default key is a hash of the text, so that equal texts share a shard.
     What reaches the driver are the splitter sample and the size of each range,
     both bounded by the parameters, whatever the number of documents.
     """
@@ -60,7 +64,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 6
     shared_root(spark)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + OVERHEAD).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")).checkpoint()
+                       F.crc32(text.cast("binary")).alias("text_crc32"), (F.xxhash64(text) if key is None else key).cast("long").alias("key")).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 0
     ranges = shards * ranges_per_shard
     # A row is drawn with a chance in proportion to its size; its hash decides, so a rerun draws the same.
@@ -68,8 +72,8 @@ def shard_documents(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 6
     drawn = rows.where(F.pmod(F.xxhash64("doc_id", "key", F.lit(1)), F.lit(1 << 30)) < chance * (1 << 30)).select("key")
     sample = sorted({r.key for r in drawn.distinct().collect()})
     splitters = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
-    # Copies of one text that fill much of a shard are divided by document, so that no task numbers them all; there can
-    # only be a few such texts. The parts go to one shard if it can hold them, and to several otherwise.
+    # Rows of one key that fill much of a shard are divided by document, so that no task numbers them all; there can
+    # only be a few such keys. The parts go to one shard if it can hold them, and to several otherwise.
     share = total / shards
     large = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > share / 2).collect()
     parts, cell = F.lit(1), range_of(F.col("key"), splitters)
