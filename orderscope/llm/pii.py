@@ -1,8 +1,10 @@
 """Find personal data: fixed formats first, then identifiers that stand in the same contexts.
 
 E-mail addresses, IP addresses, card and phone numbers are found by format.
-These seed entities teach contexts ("phone:", "card no."), and contexts that
-mostly introduce known entities point to further identifiers in other formats.
+These seed entities teach patterns: the words before them ("phone:", "card no.")
+and whether digits alone or letters too follow. Patterns that mostly introduce
+known entities, and whose words seldom stand before anything else, point to
+further identifiers in other formats.
 """
 
 from __future__ import annotations
@@ -23,11 +25,17 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_VALUE = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})){3}$"
-# An identifier of unknown format: 6 or more letters, digits and joining marks with a digit among them.
-IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9](?:[._@-]?[A-Za-z0-9]){5,}+"
+# An identifier of unknown format: digits in groups with single marks or brackets between them, or 6 or more letters,
+# digits and joining marks with a digit among them.
+DIGITS = r"[0-9]++(?![A-Za-z@])"
+NUMBER = rf"\(?{DIGITS}(?:(?:\)[\x20-]?|[\x20.-]\(?){DIGITS})*+"
+IDENTIFIER = rf"(?<![A-Za-z0-9@._+-])(?:{NUMBER}|(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9](?:[._@-]?[A-Za-z0-9]){{5,}}+)"
 # The contexts of an entity are the last word and the last two words before it, with the marks between them.
-WORD = r"[A-Za-z\x{80}-\x{24F}]+"
-CONTEXTS = (rf"{WORD}[^A-Za-z0-9]{{0,4}}$", rf"{WORD}[^A-Za-z0-9]{{1,3}}{WORD}[^A-Za-z0-9]{{0,4}}$")
+LETTER = r"A-Za-z\x{C0}-\x{24F}"
+CONTEXTS = (rf"[{LETTER}]+[^0-9{LETTER}]{{0,4}}$", rf"[{LETTER}]+[^0-9{LETTER}]{{1,3}}[{LETTER}]+[^0-9{LETTER}]{{0,4}}$")
+STEP = rf"(?:[{LETTER}]++|[0-9]++)[^0-9{LETTER}]*+"
+# Contexts are first looked up by so many hash values, a table of bounded size that every task can hold.
+BUCKETS = 1 << 18
 ENTITY = "array<struct<kind:int,start:int,end:int,value:string,contexts:array<string>>>"
 
 
@@ -44,9 +52,21 @@ def luhn(number: Column) -> Column:
 
 def contexts_of(before: Column) -> Column:
     """Lower-cased words that lead up to an entity: the last one and the last two, as far as there are any."""
-    near = F.substring(before, -60, 60)
-    tails = F.array(*[F.lower(F.regexp_replace(F.regexp_extract(near, c, 0), r"\s+", " ")) for c in CONTEXTS])
-    return F.filter(tails, lambda c: c != "")
+    near = F.lower(F.regexp_replace(F.substring(before, -60, 60), r"\s+", " "))
+    return F.filter(F.array(*[F.regexp_extract(near, c, 0) for c in CONTEXTS]), lambda c: c != "")
+
+
+def hashed_contexts(text: Column) -> Column:
+    """Hashes of all contexts in a text, whatever follows them."""
+    steps = F.regexp_extract_all(F.lower(F.regexp_replace(text, r"\s+", " ")), F.lit(STEP), F.lit(0))
+    pairs = F.zip_with(steps, F.slice(steps, 2, F.greatest(F.size(steps), F.lit(1))), lambda a, b: F.xxhash64(F.concat(a, b)))
+    return F.concat(F.transform(steps, lambda w: F.xxhash64(w)), pairs)
+
+
+def identifying(value: Column) -> Column:
+    """Whether a value of unknown format can identify someone: numbers of 7 to 15 digits that are no wrong IP address."""
+    number = F.length(digits(value)).between(7, 15) & ~value.rlike(r"^[0-9]+(\.[0-9]+){3}$")
+    return value.rlike("[A-Za-z]") | number
 
 
 def entities(text: Column, kind: int, pattern: str, valid) -> Column:
@@ -71,36 +91,52 @@ def format_entities(text: Column) -> Column:
                       for i, k in enumerate(KINDS)])
 
 
-def learn_contexts(seen: DataFrame, rounds: int = 3, least_values: int = 3, confidence: float = 0.7) -> DataFrame:
-    """``(context, trust)`` of the contexts that introduce personal data.
+def telling_contexts(seen: DataFrame, texts: DataFrame, least_values: int, least_share: float) -> DataFrame:
+    """``(context, numeric)`` patterns with enough values that follow at least ``least_share`` of the context's places.
 
-    ``seen`` has ``(context, value, seed)`` rows, the edges of the graph of
-    contexts and values. A context's trust is the mean trust of its distinct
-    values; a value's trust is 1 for seeds, else that of its best context, so
-    trust spreads from seeds to values that share their contexts and on to
-    further contexts. Contexts with fewer than ``least_values`` values or less
+    This leaves out words such as "the", which stand before anything.
+    """
+    often = (seen.groupBy("context", "numeric").agg(F.count("*").alias("n"), F.approx_count_distinct("value").alias("values"))
+             .where(F.col("values") >= least_values).checkpoint())
+    bucket = F.pmod("context", F.lit(BUCKETS))
+    places = (texts.select(F.explode(hashed_contexts(F.col("text"))).alias("context")).withColumn("bucket", bucket)
+              .join(F.broadcast(often.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
+              .groupBy("context").agg(F.count("*").alias("places")))
+    return often.join(places, "context").where(F.col("n") >= least_share * F.col("places")).select("context", "numeric")
+
+
+def learn_contexts(seen: DataFrame, rounds: int, least_values: int, confidence: float) -> DataFrame:
+    """``(context, numeric)`` of the patterns that introduce personal data.
+
+    ``seen`` has ``(context, numeric, value, seed)`` rows, the edges of the graph
+    of patterns and values. A pattern's trust is the mean trust of its distinct
+    values; a value's trust is 1 for seeds, else that of its best pattern, so
+    trust spreads from seeds to values that share their patterns and on to
+    further patterns. Patterns with fewer than ``least_values`` values or less
     than ``confidence`` get no say.
     """
-    edges = (seen.where("context is not null").groupBy("context", F.xxhash64("value").alias("value"))
-             .agg(F.max("seed").alias("seed")).checkpoint())
+    pattern = ["context", "numeric"]
+    edges = seen.groupBy(*pattern, "value").agg(F.max("seed").alias("seed")).checkpoint()
     trusted = edges.withColumn("trust", F.col("seed").cast("double"))
     for k in range(rounds):
-        contexts = (trusted.groupBy("context").agg(F.count("*").alias("n"), F.avg("trust").alias("trust"))
-                    .where((F.col("n") >= least_values) & (F.col("trust") >= confidence)).select("context", "trust"))
+        contexts = (trusted.groupBy(*pattern).agg(F.count("*").alias("n"), F.avg("trust").alias("trust"))
+                    .where((F.col("n") >= least_values) & (F.col("trust") >= confidence)).select(*pattern, "trust"))
         if k + 1 < rounds:
-            best = edges.join(contexts, "context").groupBy("value").agg(F.max("trust").alias("best"))
+            best = edges.join(contexts, pattern).groupBy("value").agg(F.max("trust").alias("best"))
             trusted = edges.join(best, "value", "left").withColumn(
                 "trust", F.greatest(F.col("seed").cast("double"), F.coalesce("best", F.lit(0.0))))
-    return contexts
+    return contexts.select(*pattern)
 
 
-def find_pii(docs: DataFrame, rounds: int = 3, least_values: int = 3, confidence: float = 0.7) -> DataFrame:
+def find_pii(docs: DataFrame, rounds: int = 3, least_values: int = 3, confidence: float = 0.7, least_share: float = 0.2) -> DataFrame:
     """Personal data of every document, one row each.
 
     Counts the entities found by format, lists them (``base_spans``) and lists
     all ``spans`` including identifiers that follow a trusted context of one or
-    two words (kind ``context``),
-    as ``kind:start:end`` in code points with exclusive ends. Null and empty
+    two words (kind ``context``), as ``kind:start:end`` in code points with
+    exclusive ends. A context counts only if identifiers follow at least
+    ``least_share`` of its places in all texts. Numbers that fail the check of
+    their format, such as card numbers, are never taken. Null and empty
     texts hold nothing. Repeated ids stay separate rows; extra columns are
     ignored.
     """
@@ -108,16 +144,19 @@ def find_pii(docs: DataFrame, rounds: int = 3, least_values: int = 3, confidence
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
         "doc_id", format_entities(F.col("text")).alias("base"),
-        F.when(F.col("text").rlike("[0-9]"), entities(F.col("text"), len(KINDS), IDENTIFIER, lambda v: F.lit(True)))
+        F.when(F.col("text").rlike("[0-9]"), entities(F.col("text"), len(KINDS), IDENTIFIER, identifying))
         .otherwise(F.array().cast(ENTITY)).alias("maybe"))
     free = F.filter("maybe", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     # The row number in its partition tells apart rows with the same id.
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", free.alias("maybe")).checkpoint()
+    pattern = [F.explode("e.contexts").alias("words"), (~F.col("e.value").rlike("[A-Za-z]")).alias("numeric")]
     seen = (rows.select(F.explode(F.concat("base", "maybe")).alias("e"))
-            .select(F.explode("e.contexts").alias("context"), "e.value", (F.col("e.kind") < len(KINDS)).cast("int").alias("seed")))
-    contexts = learn_contexts(seen, rounds, least_values, confidence).select("context")
-    found = (rows.where(F.size("maybe") > 0).select("row", F.explode("maybe").alias("e"))
-             .select("row", "e", F.explode("e.contexts").alias("context")).join(contexts, "context", "left_semi")
+            .select(*pattern, F.xxhash64("e.value").alias("value"), (F.col("e.kind") < len(KINDS)).cast("int").alias("seed"))
+            .withColumn("context", F.xxhash64("words")))
+    telling = telling_contexts(seen, docs.select(text.alias("text")), least_values, least_share)
+    contexts = learn_contexts(seen.join(telling, ["context", "numeric"], "left_semi"), rounds, least_values, confidence)
+    found = (rows.where(F.size("maybe") > 0).select("row", F.explode("maybe").alias("e")).select("row", "e", *pattern)
+             .withColumn("context", F.xxhash64("words")).join(contexts, ["context", "numeric"], "left_semi")
              .groupBy("row").agg(F.array_sort(F.collect_set("e")).alias("more")))
     names = F.array(*map(F.lit, (*KINDS, "context")))
 
