@@ -33,8 +33,9 @@ IDENTIFIER = rf"(?<![A-Za-z0-9@._+-])(?:{NUMBER}|(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9
 # The contexts of an entity are the last word and the last two words before it, with the marks between them.
 LETTER = r"A-Za-z\x{C0}-\x{24F}"
 CONTEXTS = (rf"[{LETTER}]+[^0-9{LETTER}]{{0,4}}$", rf"[{LETTER}]+[^0-9{LETTER}]{{1,3}}[{LETTER}]+[^0-9{LETTER}]{{0,4}}$")
-STEP = rf"(?:[{LETTER}]++|[0-9]++)[^0-9{LETTER}]*+"
-# Contexts are first looked up by so many hash values, a table of bounded size that every task can hold.
+# Marks that can stand before a word without a space between them.
+OPENING = "([{<\"'*_-"
+# Words are first looked up by so many hash values, a table of bounded size that every task can hold.
 BUCKETS = 1 << 18
 ENTITY = "array<struct<kind:int,start:int,end:int,value:string,contexts:array<string>>>"
 
@@ -56,13 +57,6 @@ def contexts_of(before: Column) -> Column:
     return F.filter(F.array(*[F.regexp_extract(near, c, 0) for c in CONTEXTS]), lambda c: c != "")
 
 
-def hashed_contexts(text: Column) -> Column:
-    """Hashes of all contexts in a text, whatever follows them."""
-    steps = F.regexp_extract_all(F.lower(F.regexp_replace(text, r"\s+", " ")), F.lit(STEP), F.lit(0))
-    pairs = F.zip_with(steps, F.slice(steps, 2, F.greatest(F.size(steps), F.lit(1))), lambda a, b: F.xxhash64(F.concat(a, b)))
-    return F.concat(F.transform(steps, lambda w: F.xxhash64(w)), pairs)
-
-
 def identifying(value: Column) -> Column:
     """Whether a value of unknown format can identify someone: numbers of 7 to 15 digits that are no wrong IP address."""
     number = F.length(digits(value)).between(7, 15) & ~value.rlike(r"^[0-9]+(\.[0-9]+){3}$")
@@ -91,18 +85,19 @@ def format_entities(text: Column) -> Column:
                       for i, k in enumerate(KINDS)])
 
 
-def telling_contexts(seen: DataFrame, texts: DataFrame, least_values: int, least_share: float) -> DataFrame:
-    """``(context, numeric)`` patterns with enough values that follow at least ``least_share`` of the context's places.
+def telling_words(seen: DataFrame, texts: DataFrame, least_values: int, least_share: float) -> DataFrame:
+    """``last``: hashes of words with enough values after them, at no less than ``least_share`` of the word's places.
 
     This leaves out words such as "the", which stand before anything.
     """
-    often = (seen.groupBy("context", "numeric").agg(F.count("*").alias("n"), F.approx_count_distinct("value").alias("values"))
+    often = (seen.groupBy("last").agg(F.count_distinct("row", "start").alias("n"), F.approx_count_distinct("value").alias("values"))
              .where(F.col("values") >= least_values).checkpoint())
-    bucket = F.pmod("context", F.lit(BUCKETS))
-    places = (texts.select(F.explode(hashed_contexts(F.col("text"))).alias("context")).withColumn("bucket", bucket)
-              .join(F.broadcast(often.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
-              .groupBy("context").agg(F.count("*").alias("places")))
-    return often.join(places, "context").where(F.col("n") >= least_share * F.col("places")).select("context", "numeric")
+    bucket = F.pmod("last", F.lit(BUCKETS)).alias("bucket")
+    words = texts.select(F.explode(F.split(F.translate("text", "\t\r\n", "   "), " ")).alias("word")).where("word <> ''")
+    places = (words.select(F.xxhash64(F.lower(F.ltrim("word", F.lit(OPENING)))).alias("last")).select("last", bucket)
+              .join(F.broadcast(often.select(bucket).distinct()), "bucket", "left_semi")
+              .groupBy("last").agg(F.count("*").alias("places")))
+    return often.join(places, "last", "left").where(F.col("n") >= least_share * F.coalesce("places", F.lit(0))).select("last")
 
 
 def learn_contexts(seen: DataFrame, rounds: int, least_values: int, confidence: float) -> DataFrame:
@@ -134,8 +129,8 @@ def find_pii(docs: DataFrame, rounds: int = 3, least_values: int = 3, confidence
     Counts the entities found by format, lists them (``base_spans``) and lists
     all ``spans`` including identifiers that follow a trusted context of one or
     two words (kind ``context``), as ``kind:start:end`` in code points with
-    exclusive ends. A context counts only if identifiers follow at least
-    ``least_share`` of its places in all texts. Numbers that fail the check of
+    exclusive ends. A context counts only if identifiers follow its last word
+    at no less than ``least_share`` of the word's places in all texts. Numbers that fail the check of
     their format, such as card numbers, are never taken. Null and empty
     texts hold nothing. Repeated ids stay separate rows; extra columns are
     ignored.
@@ -150,11 +145,11 @@ def find_pii(docs: DataFrame, rounds: int = 3, least_values: int = 3, confidence
     # The row number in its partition tells apart rows with the same id.
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", free.alias("maybe")).checkpoint()
     pattern = [F.explode("e.contexts").alias("words"), (~F.col("e.value").rlike("[A-Za-z]")).alias("numeric")]
-    seen = (rows.select(F.explode(F.concat("base", "maybe")).alias("e"))
-            .select(*pattern, F.xxhash64("e.value").alias("value"), (F.col("e.kind") < len(KINDS)).cast("int").alias("seed"))
+    seen = (rows.select("row", F.explode(F.concat("base", "maybe")).alias("e"))
+            .select(*pattern, F.xxhash64(F.trim(F.get("e.contexts", F.lit(0)))).alias("last"), "row", "e.start", F.xxhash64("e.value").alias("value"), (F.col("e.kind") < len(KINDS)).cast("int").alias("seed"))
             .withColumn("context", F.xxhash64("words")))
-    telling = telling_contexts(seen, docs.select(text.alias("text")), least_values, least_share)
-    contexts = learn_contexts(seen.join(telling, ["context", "numeric"], "left_semi"), rounds, least_values, confidence)
+    telling = telling_words(seen, docs.select(text.alias("text")), least_values, least_share)
+    contexts = learn_contexts(seen.join(telling, "last", "left_semi"), rounds, least_values, confidence)
     found = (rows.where(F.size("maybe") > 0).select("row", F.explode("maybe").alias("e")).select("row", "e", *pattern)
              .withColumn("context", F.xxhash64("words")).join(contexts, ["context", "numeric"], "left_semi")
              .groupBy("row").agg(F.array_sort(F.collect_set("e")).alias("more")))
