@@ -4,7 +4,8 @@ The model predicts every word from hashed features of the words before it:
 the last word, the one before that (a skip feature) and both together. A word
 is predicted in two steps, its class and then its place in the class, so one
 prediction weighs two short lists instead of the whole vocabulary. Words
-outside the model's vocabulary share one place, and their counts tell them apart.
+outside the model's vocabulary share one place in a class of its own, which the
+first step settles, and their counts tell them apart.
 
 Word counts cover all training texts and stay distributed. Weights are trained
 in passes: every task follows the gradient over its own texts, and the changes
@@ -33,8 +34,8 @@ END, START = np.uint64(0), np.uint64(1)
 SIDE, ROWS, STEP = 48, 1 << 14, 4096
 # Weight rows that are averaged as one piece.
 PIECE = 256
-# Step size of the gradient, and the words of a text that one trained prediction stands for.
-RATE, STRIDE = np.float32(0.1), 4
+# Step size of the gradient.
+RATE = np.float32(0.1)
 
 
 def text_tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -81,22 +82,25 @@ class Model:
     @classmethod
     def from_counts(cls, tokens: np.ndarray, counts: np.ndarray, total: int) -> Model:
         """A model that predicts each word by its frequency, whatever precedes it."""
-        order = np.lexsort((tokens, -counts))[:SIDE * SIDE - 1]
+        order = np.lexsort((tokens, -counts))[:SIDE * (SIDE - 1)]
+        place = np.zeros(len(tokens), np.int64)
+        place[order] = SIDE + np.arange(len(order))
         # Add one, so that a text with unknown words is never impossible.
-        mass = np.append(counts[order], total - counts[order].sum()) + 1.0
-        ranked = np.argsort(-mass, kind="stable")
-        places = np.empty(len(mass), np.int64)
-        places[ranked] = np.arange(len(mass))
-        place = np.full(len(tokens), places[-1])
-        place[order] = places[:-1]
         share = np.zeros(SIDE * SIDE)
-        share[:len(mass)] = mass[ranked] / mass.sum()
-        share = share.reshape(SIDE, SIDE)
+        share[0], share[SIDE:SIDE + len(order)] = total - counts[order].sum() + 1.0, counts[order] + 1.0
+        share = (share / share.sum()).reshape(SIDE, SIDE)
         start = np.vstack((share.sum(axis=1), share)).astype(np.float32)
         by_token = np.argsort(tokens)
-        return cls(tokens[by_token], counts[by_token], place[by_token], int(places[-1]), start,
+        return cls(tokens[by_token], counts[by_token], place[by_token], 0, start,
                    np.zeros((2 * ROWS, SIDE), np.float32))
 
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of each token; only tokens with a place of their own are searched."""
+        own = self.place != self.other
+        known, place = np.append(self.tokens[own], END), np.append(self.place[own], self.other)
+        at = np.searchsorted(known[:-1], tokens)
+        return np.where(known[at] == tokens, place[at], self.other)
+
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count or 0 if the token is not frequent, place) of each token."""
         if not len(self.tokens):
@@ -106,61 +110,87 @@ class Model:
         return np.where(known, self.counts[at], 0), np.where(known, self.place[at], self.other)
 
 
-def context_features(row: np.ndarray, tokens: np.ndarray, stride: int = 1) -> list[np.ndarray]:
-    """Hashes of what precedes every ``stride``-th token: the last word, the one before it, and both."""
+def context_features(row: np.ndarray, tokens: np.ndarray) -> list[np.ndarray]:
+    """Hashes of what precedes every token: the last word, the one before it, and both."""
     last, before = np.roll(tokens, 1), np.roll(tokens, 2)
     first = np.diff(row, prepend=-1) != 0
     last[first] = START
     before[first | np.roll(first, 1)] = START
-    last, before = last[::stride], before[::stride]
     return [mix(last + np.uint64(2)), mix(before * np.uint64(3) + np.uint64(5)), mix(last * np.uint64(7) + mix(before))]
 
 
 def predictions(model: Model, features: list[np.ndarray], place: np.ndarray) -> Iterator[tuple[slice, list]]:
-    """Both steps of the next ``STEP`` predictions: (weight rows, odds of every choice, their sum, the right choice)."""
+    """Both steps of the next ``STEP`` predictions: (weight rows, odds of every choice, their sum, the right choice, which of them).
+
+    Words without a place of their own need no second step, since they are alone in their class.
+    """
     shift = np.uint64(64 - ROWS.bit_length() + 1)
     for k in range(0, len(place), STEP):
         part = slice(k, k + STEP)
         kind, at = np.divmod(place[part], SIDE)
-        steps = []
-        for salt, start, choice in ((np.zeros(len(kind), np.uint64), model.start[0], kind),
-                                    (kind.astype(np.uint64) + np.uint64(1), model.start[1 + kind], at)):
-            rows = [(mix(f[part] + salt) >> shift).astype(np.int64) + (ROWS if steps else 0) for f in features]
+        own = place[part] != model.other
+        near, steps = [f[part] for f in features], []
+        for salt, start, choice, which in ((np.uint64(0), model.start[0], kind, np.ones(len(kind), bool)),
+                                           (kind[own].astype(np.uint64) + np.uint64(1), model.start[1 + kind[own]], at[own], own)):
+            rows = [(mix((f[which] if steps else f) + salt) >> shift).astype(np.int64) + (ROWS if steps else 0) for f in near]
             logits = np.take(model.weights, rows[0], axis=0)
             for r in rows[1:]:
                 logits += np.take(model.weights, r, axis=0)
             odds = np.exp(logits, out=logits)
             odds *= start
-            steps.append((rows, odds, odds @ np.ones(SIDE, np.float32), choice))
+            steps.append((rows, odds, odds @ np.ones(SIDE, np.float32), choice, which))
         yield part, steps
 
 
-def log_chance(rows: list[np.ndarray], odds: np.ndarray, total: np.ndarray, choice: np.ndarray) -> np.ndarray:
-    return np.log(odds[np.arange(len(choice)), choice].astype(float) / total)
+def log_chance(rows: list[np.ndarray], odds: np.ndarray, total: np.ndarray, choice: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Log probability of the right choice in one step, 0 for predictions that the step leaves out."""
+    out = np.zeros(len(which))
+    out[which] = np.log(odds[np.arange(len(choice)), choice].astype(float) / total)
+    return out
 
 
-def follow_gradient(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Train on the texts of one task; yields pieces of the changed weights and which rows changed.
+def sum_by_row(rows: np.ndarray, values: np.ndarray, few: int = 24) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct weight rows in order and the sum of ``values`` of each; ``rows`` holds one or more rounds over ``values``.
 
-    Every ``STRIDE``-th word of a text is predicted, all of them are context.
+    Rows that occur up to ``few`` times are summed together, one occurrence of each at a time, the others one by one.
     """
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows, order = rows[order], order % len(values)
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    n = np.diff(np.append(first, len(rows)))
+    sums = np.take(values, order[first], axis=0)
+    again = np.flatnonzero(n > 1)
+    again = again[np.argsort(-n[again], kind="stable")]
+    start, n, part = first[again], n[again], np.take(sums, again, axis=0)
+    many = int(np.searchsorted(-n, -few))
+    for i in range(many):
+        part[i] = np.ones(n[i], values.dtype) @ np.take(values, order[start[i]:start[i] + n[i]], axis=0)
+    for k in range(1, few):
+        last = int(np.searchsorted(-n, -k))
+        if last <= many:
+            break
+        part[many:last] += np.take(values, order[start[many:last] + k], axis=0)
+    sums[again] = part
+    return rows[first], sums
+
+
+def follow_gradient(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """Train on every word of the texts of one task; yields pieces of the changed weights and which rows changed."""
     old, model.weights = model.weights, model.weights.copy()
     size = np.zeros(len(old), np.float32)
     for batch in batches:
         for _, _, row, tokens in text_tokens(batch.column("text")):
-            place = model.look_up(tokens[::STRIDE])[1]
-            for _, steps in predictions(model, context_features(row, tokens, STRIDE), place):
-                for rows, odds, total, choice in steps:
-                    slope = odds / total[:, None]
-                    slope[np.arange(len(choice)), choice] -= 1
-                    where = np.concatenate(rows)
-                    order = np.argsort(where, kind="stable")
-                    changed, first = np.unique(where[order], return_index=True)
-                    # Sums of equal rows, as differences of a running total.
-                    running = np.cumsum(slope[order % len(choice)], axis=0)[np.append(first[1:], len(order)) - 1]
-                    slope = np.diff(running, axis=0, prepend=np.float32(0))
-                    size[changed] += (slope * slope).mean(axis=1)
-                    model.weights[changed] -= RATE * slope / np.sqrt(size[changed] + 1e-6)[:, None]
+            place = model.places(tokens)
+            for _, steps in predictions(model, context_features(row, tokens), place):
+                for rows, odds, total, choice, _ in steps:
+                    if not len(choice):
+                        continue
+                    odds /= total[:, None]
+                    odds[np.arange(len(choice)), choice] -= 1
+                    changed, slope = sum_by_row(np.concatenate(rows), odds)
+                    size[changed] += np.einsum("ij,ij->i", slope, slope) / SIDE
+                    slope *= (RATE / np.sqrt(size[changed] + np.float32(1e-6)))[:, None]
+                    model.weights[changed] -= slope
     change = model.weights - old
     for piece in range(0, len(old), PIECE):
         touched = (size[piece:piece + PIECE] > 0).astype(np.float32)

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,8 +69,34 @@ def test_model_learns_the_order_of_words(spark):
     assert held[0] > 0.6 * held[1]
 
 
+def test_every_word_of_a_text_is_trained_on():
+    # Made-up text: only one place of it tells what follows "b", wherever that place lies.
+    for before in range(8):
+        words = ["a"] * before + ["b", "c"] + ["a"] * 20
+        found = next(lm.text_tokens(pa.array([" ".join(words)])))[3]
+        token, n = np.unique(found, return_counts=True)
+        model = lm.Model.from_counts(token, n, len(found))
+        old = model.weights
+        sums = list(lm.follow_gradient(iter([pa.record_batch([pa.array([" ".join(words)])], names=["text"])]), model))
+        assert sums and not old.any() and (model.places(found) == model.look_up(found)[1]).all()
+        features = [f[before + 1:before + 2] for f in lm.context_features(np.zeros(len(found), int), found)]
+        place = model.look_up(found[before + 1:before + 2])[1]
+        chance = [np.exp(sum(lm.log_chance(*step) for step in next(lm.predictions(m, features, place))[1]))[0]
+                  for m in (lm.Model.from_counts(token, n, len(found)), model)]
+        assert chance[1] > chance[0]
+
+
+def test_sums_of_equal_rows():
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(300, lm.SIDE)).astype(np.float32)
+    rows = np.concatenate([np.zeros(300, int), rng.integers(0, 40, 300), rng.integers(0, 2 * lm.ROWS, 300)])
+    want = np.zeros((2 * lm.ROWS, lm.SIDE))
+    np.add.at(want, rows, np.concatenate([values] * 3))
+    changed, sums = lm.sum_by_row(rows, values)
+    assert changed.tolist() == sorted(set(rows.tolist())) and np.allclose(sums, want[changed], atol=1e-4)
+
+
 def test_probabilities_of_all_words_sum_to_one():
-    import numpy as np
     model = lm.Model.from_counts(np.arange(5, 3005, dtype=np.uint64), np.arange(3000, 0, -1), 3000 * 3001 // 2 + 40)
     model.weights[:] = np.random.default_rng(1).normal(size=model.weights.shape)
     features = [np.full(lm.SIDE ** 2, x, np.uint64) << np.uint64(50) for x in (3, 9, 11)]
