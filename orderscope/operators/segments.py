@@ -10,8 +10,10 @@ travel to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,8 +65,22 @@ def _squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return sum((x[:, i, None] - centers[None, :, i]) ** 2 for i in range(x.shape[1]))
 
 
+def _nearest_centers(x: np.ndarray, centers: np.ndarray, most: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each point and the squared distance, with at most ``most`` distances in memory at once."""
+    nearest, distance, step = np.zeros(len(x), np.int64), np.zeros(len(x)), max(1, most // len(centers))
+    for i in range(0, len(x), step):
+        d = _squared_distances(x[i:i + step], centers)
+        nearest[i:i + step] = d.argmin(axis=1)
+        distance[i:i + step] = d.min(axis=1)
+    return nearest, distance
+
+
+def _coordinates(batch: pa.RecordBatch, cols: list[str]) -> np.ndarray:
+    return np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in cols])
+
+
 def _farthest_draws(centers: np.ndarray, zcols: tuple[str, ...], n: int, salt: int):
-    """mapInPandas function: each task's ``n`` first draws, with chances in proportion to squared distance.
+    """mapInArrow function: each task's ``n`` first draws, with chances in proportion to squared distance.
 
     A point draws an exponential waiting time whose rate is its squared
     distance to the nearest centre; the shortest times are a sample without
@@ -73,14 +89,14 @@ def _farthest_draws(centers: np.ndarray, zcols: tuple[str, ...], n: int, salt: i
     """
     cols = list(zcols)
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.zeros((0, 1 + len(cols)))
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
+        for batch in batches:
+            x = _coordinates(batch, cols)
             if len(x) == 0:
                 continue
-            d2 = _squared_distances(x, centers).min(axis=1)
-            h = pdf["_hash"].to_numpy(dtype=np.int64).view(np.uint64) ^ np.uint64(salt)
+            d2 = _nearest_centers(x, centers)[1]
+            h = batch.column("_hash").to_numpy().view(np.uint64) ^ np.uint64(salt)
             for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
                 h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
             u = ((h >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53
@@ -88,7 +104,7 @@ def _farthest_draws(centers: np.ndarray, zcols: tuple[str, ...], n: int, salt: i
             drawn = np.column_stack([-np.log(u[far]) / d2[far], x[far]])
             kept = np.concatenate([kept, drawn])
             kept = kept[np.argsort(kept[:, 0], kind="stable")[:n]]
-        yield pd.DataFrame(kept, columns=["wait", *cols])
+        yield pa.record_batch([pa.array(c) for c in kept.T], names=["wait", *cols])
 
     return run, "wait double, " + ", ".join(f"{c} double" for c in zcols)
 
@@ -109,12 +125,12 @@ def _summary(points: DataFrame, zcols: tuple[str, ...], id_col: str, seed: int)
     drawn = np.array([list(first)], dtype=float)
     for step in range(SEEDING_PASSES):
         fn, schema = _farthest_draws(drawn, zcols, CANDIDATES_PER_PASS, (step + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
-        more = hashed.mapInPandas(fn, schema).orderBy("wait", *zcols).limit(CANDIDATES_PER_PASS).collect()
+        more = hashed.mapInArrow(fn, schema).orderBy("wait", *zcols).limit(CANDIDATES_PER_PASS).collect()
         if not more:
             break
         drawn = np.concatenate([drawn, [[r[c] for c in zcols] for r in more]])
     fn, schema = _partial_sums([drawn], zcols)
-    cells = (hashed.mapInPandas(fn, schema).groupBy("cluster")
+    cells = (hashed.mapInArrow(fn, schema).groupBy("cluster")
              .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in zcols]).orderBy("cluster").collect())
     weights = np.array([r["n"] for r in cells], dtype=float)
     return np.array([[r[c] for c in zcols] for r in cells]) / weights[:, None], weights
@@ -143,7 +159,7 @@ def _weighted_lloyd(x: np.ndarray, weights: np.ndarray, centers: np.ndarray) ->
 
 
 def _partial_sums(centers_by_run: list[np.ndarray], zcols: tuple[str, ...]):
-    """mapInPandas function: nearest centre of every run for each point, summed per task.
+    """mapInArrow function: nearest centre of every run for each point, summed per task.
 
     Each task returns one small frame of (slot, cluster, n, sse, coordinate
     sums, and the distance and place of the run's farthest point on the row
@@ -152,17 +168,15 @@ def _partial_sums(centers_by_run: list[np.ndarray], zcols: tuple[str, ...]):
     runs = [np.asarray(c, dtype=float) for c in centers_by_run]
     cols = list(zcols)
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[tuple[int, int], np.ndarray] = {}
         farthest: dict[tuple[int, int], tuple[float, list[float]]] = {}
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
+        for batch in batches:
+            x = _coordinates(batch, cols)
             if len(x) == 0:
                 continue
             for slot, c in enumerate(runs):
-                d = _squared_distances(x, c)
-                j = d.argmin(axis=1)
-                dmin = d[np.arange(len(x)), j]
+                j, dmin = _nearest_centers(x, c)
                 k = len(c)
                 i = int(dmin.argmax())
                 if dmin[i] > farthest.get((slot, int(j[i])), (-1.0,))[0]:
@@ -176,7 +190,9 @@ def _partial_sums(centers_by_run: list[np.ndarray], zcols: tuple[str, ...]):
                     acc[key] = acc[key] + vec if key in acc else vec
         rows = [(slot, cl, int(v[0]), float(v[1]), *map(float, v[2:]), *farthest.get((slot, cl), (0.0, None)))
                 for (slot, cl), v in acc.items()]
-        yield pd.DataFrame(rows, columns=["slot", "cluster", "n", "sse", *cols, "far", "far_point"])
+        kinds = (pa.int32(), pa.int32(), pa.int64(), *[pa.float64()] * (len(cols) + 2), pa.list_(pa.float64()))
+        yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)],
+                              names=["slot", "cluster", "n", "sse", *cols, "far", "far_point"])
 
     schema = ("slot int, cluster int, n long, sse double, " + ", ".join(f"{c} double" for c in cols)
               + ", far double, far_point array<double>")
@@ -206,7 +222,7 @@ def lloyd(points: DataFrame, inits: list[np.ndarray], zcols: tuple[str, ...] = Z
         if not active:
             break
         fn, schema = _partial_sums([centers[r] for r in active], zcols)
-        sums = (pts.mapInPandas(fn, schema).groupBy("slot", "cluster")
+        sums = (pts.mapInArrow(fn, schema).groupBy("slot", "cluster")
                 .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(c).alias(c) for c in zcols],
                      F.max("far").alias("far"), F.max_by("far_point", "far").alias("far_point"))
                 .collect())

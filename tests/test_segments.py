@@ -1,6 +1,7 @@
 """Segmentation: standardisation, k-means laws, planted clusters, profiles, names, samples."""
 
 import math
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -135,3 +136,15 @@ def test_fewer_points_than_segments(spark):
     assert segments.segment(_points(spark, []), k=3).collect() == []
     same = segments.segment(_points(spark, [("a", 1.0, 1.0, 1.0), ("b", 1.0, 1.0, 1.0)]), k=3).collect()
     assert len({r.segment for r in same}) == 1
+
+
+def test_few_distances_are_in_memory_at_once():
+    rng = np.random.default_rng(8)
+    x, centers = rng.normal(size=(10_000, 3)), rng.normal(size=(500, 3))
+    tracemalloc.start()
+    nearest, distance = segments._nearest_centers(x, centers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 << 20
+    d = segments._squared_distances(x, centers)
+    assert (nearest == d.argmin(axis=1)).all() and (distance == d.min(axis=1)).all()
