op11_hard_negatives: spend less Python time on finding partners

Symptom: op11_hard_negatives used 698 CPU seconds a GB on the 0.02 GB table, 537 of them in Python; one stage took most of it.
Evidence: A profile of one pass put most of its time into partitioning and copying every tile of scores, once for each positive, and a fifth into scores of rows whose label rules them out as positives.
Fix: Heaps drop scores below their current k-th best before sorting, positives are sought only among rows of the anchor's label, Strassen's recursion stays in doubles where they are exact, and tiles are 256 columns wide instead of 1024.
Effect: at 0.6 GB of input CPU 180 -> 172 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3405 -> 1504 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 145 -> 70 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 152 -> 156 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LOWEST = np.iinfo(np.int64).min
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def first_of_each(row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -20,12 +20,22 @@ class Heaps:
     def __init__(self, k: int):
         self.k, self.row, self.ids, self.scores = k, *(np.zeros(0, np.int64) for _ in range(3))
 
+    def edges(self, rows: int) -> np.ndarray:
+        """The score that a new partner of each row must reach: its ``k``-th best, or any if it has fewer."""
+        out = np.full(rows, LOWEST)
+        full = np.arange(self.k - 1, len(self.row))
+        full = full[self.row[full] == self.row[full - self.k + 1]]
+        out[self.row[full]] = self.scores[full]
+        return out
+
     def add(self, scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray) -> None:
         """Merge a tile: its scores, which of them may rank, and the ids of its columns."""
-        if scores.shape[1] > self.k:
+        allowed = allowed & (scores >= self.edges(len(scores))[:, None])
+        # Later tiles hold few scores that still count. Where many do, the tile's own best are found before they are sorted.
+        if np.count_nonzero(allowed) > 4 * self.k * len(scores):
             edge = np.partition(np.where(allowed, scores, LOWEST), -self.k, axis=1)[:, -self.k]
-            allowed = allowed & (scores >= edge[:, None])
-        row, column = np.nonzero(allowed)
+            allowed &= scores >= edge[:, None]
+        row, column = np.divmod(np.flatnonzero(allowed), scores.shape[1])
         parts = (self.row, row), (self.ids, ids[column]), (self.scores, scores[row, column])
         row, ids, scores = (np.concatenate(x) for x in parts)
         best = first_of_each(row, ids, scores, self.k)

@@ -19,17 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderscope.llm.heaps import Heaps
+from orderscope.llm.heaps import HIGHEST, LOWEST, Heaps
 
 SCALE = 256
 # Columns of a score tile, and the smallest side at which Strassen's recursion stops.
-TILE, LEAF = 1024, 32
+TILE, LEAF = 256, 32
+
+
+def largest(x: np.ndarray) -> float:
+    return max(-float(x.min(initial=0)), float(x.max(initial=0)))
 
 
 def exact_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Integer matrix product, in doubles where every partial sum is below 2**53."""
-    largest = [max(-float(x.min(initial=0)), float(x.max(initial=0))) for x in (a, b)]
-    if largest[0] * largest[1] * a.shape[1] < 2 ** 53:
+    if a.dtype != float and largest(a) * largest(b) * a.shape[1] < 2 ** 53:
         return (a.astype(float) @ b.astype(float)).astype(np.int64)
     return a @ b
 
@@ -40,10 +43,10 @@ def even(x: np.ndarray) -> np.ndarray:
 
 
 def strassen(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` of int64 matrices with seven products of half the size instead of eight.
+    """``a @ b`` with seven products of half the size instead of eight, of int64 matrices or of whole numbers in doubles.
 
-    Additions wrap around like the product itself, so the result is exact
-    wherever it fits into 64 bits.
+    Integer additions wrap around like the product itself, so the result is
+    exact wherever it fits into 64 bits.
     """
     m, n = a.shape[0], b.shape[1]
     if min(m, n, a.shape[1]) <= LEAF:
@@ -55,7 +58,7 @@ def strassen(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     p = [strassen(x, y) for x, y in (
         (a11 + a22, b11 + b22), (a21 + a22, b11), (a11, b12 - b22), (a22, b21 - b11),
         (a11 + a12, b22), (a21 - a11, b11 + b12), (a12 - a22, b21 + b22))]
-    out = np.empty((2 * i, 2 * j), np.int64)
+    out = np.empty((2 * i, 2 * j), a.dtype)
     out[:i, :j] = p[0] + p[3] - p[4] + p[6]
     out[:i, j:] = p[2] + p[4]
     out[i:, :j] = p[1] + p[3]
@@ -85,19 +88,25 @@ def score_tiles(anchors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice,
     """Scores of all anchors with the next ``TILE`` rows."""
     width = max(anchors.shape[1], rows.shape[1])
     anchors, rows = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (anchors, rows))
+    # A level of the recursion at most doubles the sums inside it, and there are too few levels to multiply them by the width.
+    if largest(anchors) * largest(rows) * width ** 2 < 2 ** 53:
+        anchors, rows = anchors.astype(float), rows.astype(float)
     for i in range(0, len(rows), TILE):
-        yield slice(i, i + TILE), strassen(anchors, rows[i:i + TILE].T)
+        yield slice(i, i + TILE), strassen(anchors, rows[i:i + TILE].T).astype(np.int64)
 
 
 def nearest_positives(anchors: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The ``k`` best rows of one cell that share an anchor's label."""
     anchor_ids, anchor_labels, a = integer_rows(anchors)
     ids, labels, b = integer_rows(rows)
-    heaps = Heaps(k)
-    for part, scores in score_tiles(a, b):
-        same = (anchor_labels[:, None] == labels[part]) & (anchor_ids[:, None] != ids[part])
-        heaps.add(scores, same, ids[part])
-    return pa.table({"anchor_id": anchor_ids[heaps.row], "positive_id": heaps.ids, "positive_score": heaps.scores})
+    found = [(np.zeros(0, np.int64),) * 3]
+    for label in np.intersect1d(anchor_labels, labels):
+        of, among = anchor_labels == label, labels == label
+        own, others, heaps = anchor_ids[of], ids[among], Heaps(k)
+        for part, scores in score_tiles(a[of], b[among]):
+            heaps.add(scores, own[:, None] != others[part], others[part])
+        found.append((own[heaps.row], heaps.ids, heaps.scores))
+    return pa.table([np.concatenate(c) for c in zip(*found)], ["anchor_id", "positive_id", "positive_score"])
 
 
 def window_negatives(anchors: pa.Table, rows: pa.Table, k: int, low: int, high: int) -> pa.Table:
@@ -109,17 +118,20 @@ def window_negatives(anchors: pa.Table, rows: pa.Table, k: int, low: int, high:
     found = dict(zip(anchors.column("vec_id").to_pylist(), anchors.column("positives").to_pylist()))
     positives = [found[i] for i in anchor_ids.tolist()]
     ids, labels, b = integer_rows(rows)
-    # The n-th positive of every anchor that has so many, its anchor's place, and their heaps.
-    slots = []
-    for n in range(max(map(len, positives), default=0)):
-        of = np.array([i for i, p in enumerate(positives) if len(p) > n])
-        slots.append((of, *(np.array([positives[i][n][c] for i in of], np.int64) for c in ("id", "score")), Heaps(k)))
+    # The n-th positive of every anchor, and the range of its negatives' scores, which is empty if there is no such positive.
+    shape = max(map(len, positives), default=0), len(a)
+    positive_ids, positive_scores, has = np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape, bool)
+    for i, of_anchor in enumerate(positives):
+        for n, p in enumerate(of_anchor):
+            positive_ids[n, i], positive_scores[n, i], has[n, i] = p["id"], p["score"], True
+    least = np.where(has, -(-low * positive_scores // 100), HIGHEST)
+    most = np.where(has, high * positive_scores // 100, LOWEST)
+    slots = [Heaps(k) for _ in has]
     for part, scores in score_tiles(a, b):
         other = anchor_labels[:, None] != labels[part]
-        for of, _, score, heaps in slots:
-            near = 100 * scores[of]
-            heaps.add(scores[of], other[of] & (near >= low * score[:, None]) & (near <= high * score[:, None]), ids[part])
-    columns = [(anchor_ids[of][h.row], ids_[h.row], score[h.row], h.ids, h.scores) for of, ids_, score, h in slots]
+        for n, heaps in enumerate(slots):
+            heaps.add(scores, other & (scores >= least[n][:, None]) & (scores <= most[n][:, None]), ids[part])
+    columns = [(anchor_ids[h.row], positive_ids[n, h.row], positive_scores[n, h.row], h.ids, h.scores) for n, h in enumerate(slots)]
     names = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
     return pa.table({name: np.concatenate([np.zeros(0, np.int64), *(c[i] for c in columns)]) for i, name in enumerate(names)})
 

@@ -4,10 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope.llm.negatives import LEAF, hard_negatives, mine_negatives, strassen
+from orderscope.llm import negatives
+from orderscope.llm.heaps import Heaps
+from orderscope.llm.negatives import LEAF, TILE, hard_negatives, mine_negatives, strassen
 
 SCHEMA = "vec_id long, label int, embedding array<float>, rank string"
 
@@ -19,6 +22,35 @@ def test_strassen_equals_the_plain_product():
         assert (strassen(a, b) == a @ b).all()
 
 
+def test_whole_numbers_in_doubles_have_exact_products():
+    rng = np.random.default_rng(2)
+    for most in (2 ** 9, 2 ** 19, 2 ** 24):  # the last one needs 64-bit integers
+        a, b = rng.integers(-most, most, (70, 130)), rng.integers(-most, most, (TILE + 40, 130))
+        scores = [s for _, s in negatives.score_tiles(a, b)]
+        assert all(s.dtype == np.int64 for s in scores) and (np.hstack(scores) == a @ b.T).all()
+
+
+def test_positives_are_sought_among_rows_of_the_same_label_only(monkeypatch):
+    compared = []
+    monkeypatch.setattr(negatives, "strassen", lambda a, b: compared.append(a.shape[0] * b.shape[1]) or strassen(a, b))
+    rng = np.random.default_rng(3)
+    rows = pa.table({"vec_id": range(400), "label": [i % 8 for i in range(400)], "embedding": rng.uniform(-1, 1, (400, 5)).tolist()})
+    found = negatives.nearest_positives(rows.slice(0, 80), rows, 2)
+    assert found.num_rows == 160 and sum(compared) == 80 * 50
+
+
+@pytest.mark.parametrize("order", ["any", "rising", "equal"])
+def test_heaps_keep_the_best_of_all_tiles(order):
+    scores = np.random.default_rng(4).integers(-50, 50, (6, 300))
+    scores = {"any": scores, "rising": np.sort(scores, axis=1), "equal": scores * 0}[order]
+    allowed, ids, heaps = scores % 3 != 1, np.arange(300)[::-1], Heaps(4)
+    allowed[2], allowed[3, 2:] = False, False
+    for i in range(0, 300, 70):
+        heaps.add(scores[:, i:i + 70], allowed[:, i:i + 70], ids[i:i + 70])
+    want = [(r, -s, i) for r in range(6) for s, i in sorted((-scores[r, c], ids[c]) for c in np.flatnonzero(allowed[r]))[:4]]
+    assert list(zip(heaps.row, heaps.scores, heaps.ids)) == want
+
+
 def brute_force(rows, every, k=5, m=3):
     whole = {}
     for i, label, v in rows:
