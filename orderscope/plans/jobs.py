quasi_experiment_job: join orders to buyers once

Symptom: quasi_experiment_job wrote 399 MB of shuffle data and read 467 MB for 0.06 GB of tables.
Evidence: The plan joined orders to customers five times, once for each use of the first orders, and carried buyer ids, item lines and categories through two more shuffles to look up the buyer's state.
Fix: The job stores the joined orders once and passes them to its steps; items are summed per order before they meet the buyers, which also spreads an order with very many items over several tasks.
Effect: at 1 GB of input CPU 724 -> 586 s, shuffle 3.98 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 197 -> 327 MB; at 6 GB of input CPU 2160 -> 1592 s, shuffle 23.86 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 8.96 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 682 -> 508 s, shuffle 3.97 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 202 -> 327 MB.

@@ -121,9 +121,10 @@ def rfm_segmentation_job(spark: SparkSession, folder: str, k: int = 4) -> DataFr
 def quasi_experiment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the buyer experiment table and its balance reports; return the summary row."""
     t = read_tables(spark, folder)
-    first = experiments.first_orders(t)
-    table = experiments.experience_groups(experiments.first_order_features(t, first),
-                                          experiments.repeat_behavior(t, first))
+    orders = io.stored(experiments.buyer_orders(t))
+    first = experiments.first_orders(t, orders=orders)
+    table = experiments.experience_groups(experiments.first_order_features(t, first, orders),
+                                          experiments.repeat_behavior(t, first, orders))
     base = job_dir(spark, "quasi_experiment", folder)
     io.write_table(table, io.join_path(base, "experience_groups"))
     stored = spark.read.parquet(io.join_path(base, "experience_groups"))

@@ -48,6 +48,17 @@ def test_first_order_example(spark):
     assert {(r.customer_unique_id, r.experiment_group) for r in groups.collect()} == {("a", None), ("b", "treatment")}
 
 
+def test_orders_stored_twice_count_their_items_twice(spark):
+    t = _shop(spark)
+    t.order_headers = t.order_headers.unionByName(t.order_headers.filter("order_id = 'o1'"))
+    unknown = spark.createDataFrame([("o1", 3, "p9", 7, 1), ("o1", 4, None, 7, 1), (None, 1, "p1", 7, 1), ("o3", 2, "p1", None, 1), ("o3", 3, "p1", 0, 1)],
+                                    "order_id string, order_item_id int, product_id string, price int, freight_value int")
+    t.order_items = t.order_items.unionByName(unknown.withColumns({c: F.col(c).cast("decimal(10,2)") for c in ("price", "freight_value")}))
+    rows = {r.customer_unique_id: r for r in experiments.first_order_features(t, experiments.first_orders(t)).collect()}
+    assert {b: (float(r.avg_freight_ratio), float(r.first_order_value), r.categories) for b, r in rows.items()} == {
+        "a": (0.3, 100.0, "home"), "b": (0.1, 100.0, "home")}
+
+
 def test_readout_counts_every_assigned_buyer(spark, sf001):
     t = read_tables(spark, sf001)
     whole = experiments.experiment_readout(t).filter("population = 'all'").groupBy("dimension").agg(

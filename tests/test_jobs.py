@@ -86,6 +86,14 @@ def test_quasi_experiment_job_matches_queries(spark, sf001):
     assert row.treatment_pct == pytest.approx(lift.treatment_pct) and row.z == pytest.approx(z.z)
 
 
+def test_quasi_experiment_joins_orders_to_buyers_once(spark, sf001, monkeypatch):
+    read, write = {}, io.write_table
+    monkeypatch.setattr(io, "write_table", lambda df, path: read.update({path.split("/")[-1]: df.inputFiles()}) or write(df, path))
+    jobs.quasi_experiment_job(spark, sf001)
+    files = " ".join(read["experience_groups"])
+    assert "order_items" in files and "customer_records" not in files and "order_headers" not in files
+
+
 def test_segmentation_export(spark, sf001):
     out = jobs.rfm_segmentation_job(spark, sf001)
     assert out.count() == queries.standardized_rfm(spark, sf001).count()
